@@ -1,8 +1,8 @@
 """Session helpers: a tuned local session for tests and tools, and run folders.
 
 Jobs that write tables or checkpoints put them under the shared folder named by
-``spark.checkpoint.dir``.  The library only reads that setting; callers (tests,
-command-line tools) set it when it is absent.
+``spark.checkpoint.dir`` (else under the warehouse folder).  The library only
+reads that setting; callers such as tests set it when it is absent.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
@@ -41,19 +42,19 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = root.get() if root.isDefined() else None
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        # Without a checkpoint folder, tables and checkpoints go under the warehouse.
+        root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the configured checkpoint folder, or ``fallback`` when none is set."""
-    try:
-        return checkpoint_root(spark)
-    except RuntimeError:
-        spark.conf.set("spark.checkpoint.dir", fallback)
-        spark.sparkContext.setCheckpointDir(fallback)
-        return fallback.rstrip("/")
+    current = spark.conf.get("spark.checkpoint.dir", None)
+    if current:
+        return current.rstrip("/")
+    spark.conf.set("spark.checkpoint.dir", fallback)
+    spark.sparkContext.setCheckpointDir(fallback)
+    return fallback.rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
