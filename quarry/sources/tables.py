@@ -15,6 +15,9 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_b
     """Write Parquet.  ``update`` replaces only the partitions present in ``df``."""
     if mode not in WRITE_MODES:
         raise ValueError(f"unknown write mode {mode!r}; expected one of {WRITE_MODES}")
+    if partition_by:
+        # Each partition value goes to one writer task (split again if skewed), not to all of them.
+        df = df.hint("rebalance", partition_by)
     writer = df.write
     if mode == "update":
         if not partition_by:
@@ -53,6 +56,7 @@ def overwrite_partitions_table(spark: SparkSession, df: DataFrame, table: str, p
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"unknown write mode {mode!r}; expected one of {WRITE_MODES}")
+    df = df.hint("rebalance", partition_by)
     if not spark.catalog.tableExists(table):
         writer = df.write.partitionBy(partition_by)
         if location:
