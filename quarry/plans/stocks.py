@@ -100,3 +100,38 @@ def stock_insert_values(spark: SparkSession, source_dir: str, lake: Lakehouse |
     insert_values(spark, "silver.stock_prices_copy", ["stock_id", "trading_date"], [("QQQQQR", "2025-01-03")])
     spark.catalog.refreshTable("silver.stock_prices_copy")
     return copy.sparkSession.table("silver.stock_prices_copy")
+
+
+# ---------------------------------------------------------------- incremental raw loads
+
+def raw_stock_table(lake: Lakehouse, name: str) -> str:
+    """A managed raw table in a database kept under the lake's folder."""
+    db = "raw_" + lake.root.rsplit("-", 1)[-1]
+    lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{lake.path('raw')}'")
+    return f"{db}.{name}"
+
+
+def load_stock_changes(spark: SparkSession, landing: str, lake: Lakehouse, checkpoint_name: str = "stock_raw",
+                       table_name: str = "stock_changes") -> DataFrame:
+    """Copy new change files into the raw stock table."""
+    from quarry.streaming.copy_into import copy_into
+    table = raw_stock_table(lake, table_name)
+    return copy_into(spark, table, landing, "json", CHANGE_SCHEMA, lake.path("_checkpoints", checkpoint_name))
+
+
+def truncate_and_reload(spark: SparkSession, landing: str, lake: Lakehouse, reload_name: str) -> DataFrame:
+    """Empty the raw table, then reload every landed file under fresh load tracking."""
+    from quarry.streaming.copy_into import truncate
+    truncate(spark, raw_stock_table(lake, "stock_changes"))
+    return load_stock_changes(spark, landing, lake, checkpoint_name=reload_name)
+
+
+def load_stock_changes_evolving(spark: SparkSession, landing: str, lake: Lakehouse) -> DataFrame:
+    """Incremental load into a table created without columns, widening it as columns appear."""
+    from quarry.streaming.copy_into import copy_into_evolving
+    table = raw_stock_table(lake, "stock_changes_evolving")
+    rows = copy_into_evolving(spark, table, landing, lake.path("_checkpoints", "stock_evolving"),
+                              lake.path("staging", "stock_evolving"))
+    return rows.select("stock_id", F.col("price").cast("double").alias("price"),
+                       F.col("trading_date").cast("date").alias("trading_date"),
+                       (F.col("status") if "status" in rows.columns else F.lit(None).cast("string")).alias("status"))
