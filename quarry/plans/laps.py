@@ -67,3 +67,18 @@ def cluster_lap_timings(spark: SparkSession, laps_location: str, lake: Lakehouse
 
 def table_file_stats(spark: SparkSession, laps_location: str) -> DataFrame:
     return layout.file_stats(spark.read.parquet(laps_location))
+
+
+# Reference SQL (DuckDB dialect) stating the same results over the source tables.
+APPENDED_TWICE_SQL = """
+SELECT raceId AS race_id, driverId AS driver_id, lap, position, time, milliseconds FROM lap_timings
+UNION ALL
+SELECT raceId, driverId, lap, position, time, milliseconds FROM lap_timings
+"""
+
+FAST_LAPS_SQL = """
+SELECT raceId AS race_id, driverId AS driver_id, lap, position, time, milliseconds FROM lap_timings
+WHERE milliseconds < 100000
+"""
+
+LAP_ROWS_SQL = "SELECT raceId, driverId, lap, position, time, milliseconds FROM lap_timings"

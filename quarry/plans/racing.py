@@ -209,3 +209,76 @@ def driver_age_rank(spark: SparkSession, source_dir: str) -> DataFrame:
                                                   full_name(F.col("name")).alias("name"), "dob")
     return group_rank(drivers, ["nationality"], "dob", descending=True, name="age_rank").orderBy(
         "nationality", "age_rank")
+
+
+# ---------------------------------------------------------------- all loads
+
+LOADS = {
+    "circuits": ingest_circuits,
+    "races": ingest_races,
+    "constructors": ingest_constructors,
+    "drivers": ingest_drivers,
+    "results": ingest_results,
+    "pit_stops": ingest_pit_stops,
+    "lap_times": ingest_lap_times,
+    "qualifying": ingest_qualifying,
+}
+
+
+def ingest_all(spark: SparkSession, sources: dict[str, str], output_root: str,
+               load_time: Column | None = None) -> DataFrame:
+    """Run the eight racing loads in order, each overwriting its Parquet output.
+
+    The first failing load stops the run (its exception propagates).  Returns
+    one row per load: name, output folder and rows written.
+    """
+    done = []
+    for name, load in LOADS.items():
+        output = f"{output_root.rstrip('/')}/{name}"
+        rows = load(spark, sources[name], output, load_time).count()
+        done.append((name, output, rows))
+    return spark.createDataFrame(done, "load string, output string, rows bigint")
+
+
+# Reference SQL (DuckDB dialect) stating the same results over the source tables.
+STANDINGS_SQL = """
+WITH j AS (
+  SELECT c.year AS race_year, e.driverId AS driver_id, d.name.forename || ' ' || d.name.surname AS driver_name,
+         e.points, e.position
+  FROM race_entries e JOIN race_calendar c ON e.raceId = c.raceId JOIN driver_roster d ON e.driverId = d.driverId),
+t AS (SELECT race_year, driver_id, any_value(driver_name) AS driver_name,
+             sum(CAST(points AS DOUBLE)) AS total_points, count(*) FILTER (WHERE position = 1) AS wins
+      FROM j GROUP BY race_year, driver_id)
+SELECT race_year, driver_id, driver_name, total_points, wins,
+       CAST(rank() OVER (PARTITION BY race_year ORDER BY total_points DESC) AS INTEGER) AS rank
+FROM t
+"""
+
+
+def _season_sql(year: int) -> str:
+    return (f"(SELECT driver_id AS driver_id_{year}, driver_name AS driver_name_{year}, "
+            f"total_points AS total_points_{year}, wins AS wins_{year}, rank AS rank_{year} "
+            f"FROM s WHERE race_year = {year})")
+
+
+def standings_join_sql(how: str, first: int = 2018, second: int = 2020) -> str:
+    a, b = _season_sql(first), _season_sql(second)
+    on = f"a.driver_name_{first} = b.driver_name_{second}"
+    if how in ("semi", "anti"):
+        return f"WITH s AS ({STANDINGS_SQL}) SELECT a.* FROM {a} a {how.upper()} JOIN {b} b ON {on}"
+    return f"WITH s AS ({STANDINGS_SQL}) SELECT a.*, b.* FROM {a} a {how.upper()} JOIN {b} b ON {on}"
+
+
+YOUNGEST_DRIVER_SQL = "SELECT max(dob) AS max_dob FROM driver_roster"
+BRITISH_COUNT_SQL = "SELECT count(*) AS n FROM driver_roster WHERE nationality = 'British'"
+NATIONALITY_COUNTS_SQL = "SELECT nationality, count(*) AS n FROM driver_roster GROUP BY nationality ORDER BY nationality"
+NATIONALITY_OVER_100_SQL = """
+SELECT nationality, count(*) AS nationality_count FROM driver_roster GROUP BY nationality
+HAVING count(*) > 100 ORDER BY nationality
+"""
+DRIVER_AGE_RANK_SQL = """
+SELECT driverId AS driver_id, nationality, name.forename || ' ' || name.surname AS name, dob,
+       CAST(rank() OVER (PARTITION BY nationality ORDER BY dob DESC NULLS LAST) AS INTEGER) AS age_rank
+FROM driver_roster ORDER BY nationality, age_rank
+"""
+SQUARE_SQL = "SELECT resultId, grid * grid AS grid_squared FROM race_entries"

@@ -135,3 +135,30 @@ def load_stock_changes_evolving(spark: SparkSession, landing: str, lake: Lakehou
     return rows.select("stock_id", F.col("price").cast("double").alias("price"),
                        F.col("trading_date").cast("date").alias("trading_date"),
                        (F.col("status") if "status" in rows.columns else F.lit(None).cast("string")).alias("status"))
+
+
+# Reference SQL (DuckDB dialect): the price table after all change files.  The last
+# ACTIVE or DELISTED row of a stock (in file-name order) decides it; stocks never
+# named by such a row keep their quote.
+MERGED_PRICES_SQL = """
+WITH ev AS (SELECT DISTINCT stock_id, price, trading_date, status, file_name FROM stock_changes
+            WHERE status IN ('ACTIVE', 'DELISTED')),
+last AS (SELECT * FROM ev QUALIFY row_number() OVER (PARTITION BY stock_id ORDER BY file_name DESC) = 1)
+SELECT stock_id, price, trading_date FROM last WHERE status = 'ACTIVE'
+UNION ALL
+SELECT stock_id, price, trading_date FROM stock_quotes WHERE stock_id NOT IN (SELECT stock_id FROM ev)
+"""
+
+INSERTED_VALUES_SQL = """
+SELECT stock_id, price, trading_date FROM stock_quotes
+UNION ALL SELECT 'QQQQQQ', 12.25, DATE '2025-01-02'
+UNION ALL SELECT 'QQQQQR', NULL, DATE '2025-01-03'
+"""
+
+RAW_CHANGES_SQL = "SELECT stock_id, price, trading_date, status FROM stock_changes"
+
+# Files dated before 2023-07-01 are landed without the status field.
+EVOLVED_CHANGES_SQL = """
+SELECT stock_id, price, trading_date, CASE WHEN trading_date >= DATE '2023-07-01' THEN status END AS status
+FROM stock_changes
+"""
