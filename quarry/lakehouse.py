@@ -40,10 +40,12 @@ class Lakehouse:
         return self.spark.table(f"{layer}.{name}")
 
     def replace_table(self, df: DataFrame, layer: str, name: str,
-                      partition_by: list[str] | None = None) -> DataFrame:
+                      partition_by: list[str] | None = None, max_records_per_file: int | None = None) -> DataFrame:
         """Replace rows and schema of ``layer.name``: write a new folder, then publish it."""
         location = self.fresh_path(layer, name)
         writer = df.write.mode("errorifexists")
+        if max_records_per_file:
+            writer = writer.option("maxRecordsPerFile", max_records_per_file)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(location)

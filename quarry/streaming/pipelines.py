@@ -113,14 +113,29 @@ def rule_counts(spark: SparkSession, feed: Feed) -> DataFrame:
     return df.groupBy("rule", "action").agg(F.sum("failed").alias("failed"))
 
 
-def apply(spark: SparkSession, feed: Feed, apply_fn: Callable[[DataFrame, DataFrame | None], DataFrame]) -> DataFrame:
-    """Apply new clean rows to the current-state table, one state folder per batch."""
+def apply(spark: SparkSession, feed: Feed, keys: Sequence[str],
+          apply_fn: Callable[[DataFrame, DataFrame | None], DataFrame]) -> DataFrame:
+    """Apply new clean rows to the current-state table, one state folder per batch.
+
+    Only keys named in the batch are recomputed: their earlier rows are taken
+    from the previous state (null-safe key match), merged with the batch, and
+    the untouched rows are carried over unchanged without a shuffle.
+    """
     glob = f"{feed.location('silver_clean')}/batch-*"
     source = spark.readStream.schema(spark.read.parquet(glob).schema).parquet(glob)
     state = BatchState(feed.lake, "silver", feed.name)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        state.write(apply_fn(batch, state.previous(batch_id)), batch_id)
+        prev = state.previous(batch_id)
+        if prev is None:
+            state.write(apply_fn(batch, None), batch_id)
+            return
+        named = batch.select(*keys).distinct()
+        match = [prev[k].eqNullSafe(named[k]) for k in keys]
+        touched = prev.join(named, match, "left_semi")
+        untouched = prev.join(named, match, "left_anti")
+        updated = apply_fn(batch, touched)
+        state.write(untouched.unionByName(updated.select(*prev.columns)), batch_id)
 
     S.run_foreach_batch(source, handle, feed.checkpoint("apply"))
     return state.latest()
@@ -137,7 +152,7 @@ def customers_feed(spark: SparkSession, landing: str, lake: Lakehouse) -> DataFr
     feed = Feed(lake, "customers_feed")
     bronze(spark, feed, landing, "json", CUSTOMER_FEED_SCHEMA)
     clean(spark, feed, C.CUSTOMER_RULES, _customer_changes)
-    current = apply(spark, feed, lambda batch, prev: C.apply_customer_changes(batch, prev))
+    current = apply(spark, feed, ["customer_id"], lambda batch, prev: C.apply_customer_changes(batch, prev))
     return current.select(*CUSTOMER_CURRENT_COLUMNS)
 
 
@@ -146,7 +161,7 @@ def addresses_feed(spark: SparkSession, landing: str, lake: Lakehouse) -> DataFr
     feed = Feed(lake, "addresses_feed")
     bronze(spark, feed, landing, "csv", ADDRESS_FEED_SCHEMA, header="true")
     clean(spark, feed, ADDRESS_RULES, lambda df: df.withColumn("file_name", F.col("file_path")))
-    history = apply(spark, feed, lambda batch, prev: A.apply_address_changes(batch, prev))
+    history = apply(spark, feed, A.SCD2_KEYS, lambda batch, prev: A.apply_address_changes(batch, prev))
     return history.select(*A.SCD2_COLUMNS, "__START_AT", "__END_AT")
 
 
