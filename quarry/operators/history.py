@@ -47,16 +47,20 @@ class _Files:
         self.spark = spark
         self.conf = spark.sparkContext._jsc.hadoopConfiguration()
         self.jvm = spark.sparkContext._jvm
+        self._fs = None
 
     def _path(self, p: str):
         return self.jvm.org.apache.hadoop.fs.Path(p)
 
     def write(self, path: str, text: str) -> None:
+        """Create a small file; ``text`` is ASCII (JSON with escapes), written without checksum files."""
         p = self._path(path)
-        fs = p.getFileSystem(self.conf)
-        out = fs.create(p, False)
+        if self._fs is None:
+            self._fs = p.getFileSystem(self.conf)
+            self._fs.setWriteChecksum(False)
+        out = self._fs.create(p, False)
         try:
-            out.write(bytearray(text.encode("utf-8")))
+            out.writeBytes(text)
         finally:
             out.close()
 

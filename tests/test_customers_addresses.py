@@ -74,3 +74,14 @@ def test_profile_counts_and_text_values(spark):
         == (3, 1, 2, "1", "3")
     assert (prof["d"].min_value, prof["d"].max_value) == ("2023-05-06", "2024-01-02")
     assert prof["s"].distinct_values == 1
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_payment_queries_match_duckdb(spark, request, folder):
+    from quarry.plans import payments as P
+    path = request.getfixturevalue(folder)
+    con = duck(path)
+    assert_same_bag(P.refunds_by_reason(spark, path), con.execute(P.REFUNDS_BY_REASON_SQL).fetchall())
+    assert_same_bag(P.silver_refund_rows(source_table(spark, path, "refund_records")),
+                    con.execute(P.SILVER_REFUNDS_SQL).fetchall())
+    assert_same_bag(P.payments_not_null_check(spark, path), con.execute(P.NOT_NULL_COUNTS_SQL).fetchall())
