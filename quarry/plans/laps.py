@@ -69,7 +69,7 @@ def table_file_stats(spark: SparkSession, laps_location: str) -> DataFrame:
     return layout.file_stats(spark.read.parquet(laps_location))
 
 
-# Reference SQL (DuckDB dialect) stating the same results over the source tables.
+# DuckDB SQL stating the same results over the source tables, used by the tests.
 APPENDED_TWICE_SQL = """
 SELECT raceId AS race_id, driverId AS driver_id, lap, position, time, milliseconds FROM lap_timings
 UNION ALL

@@ -240,7 +240,7 @@ def ingest_all(spark: SparkSession, sources: dict[str, str], output_root: str,
     return spark.createDataFrame(done, "load string, output string, rows bigint")
 
 
-# Reference SQL (DuckDB dialect) stating the same results over the source tables.
+# DuckDB SQL stating the same results over the source tables, used by the tests.
 STANDINGS_SQL = """
 WITH j AS (
   SELECT c.year AS race_year, e.driverId AS driver_id, d.name.forename || ' ' || d.name.surname AS driver_name,

@@ -137,7 +137,7 @@ def load_stock_changes_evolving(spark: SparkSession, landing: str, lake: Lakehou
                        (F.col("status") if "status" in rows.columns else F.lit(None).cast("string")).alias("status"))
 
 
-# Reference SQL (DuckDB dialect): the price table after all change files.  The last
+# DuckDB SQL: the price table after all change files.  The last
 # ACTIVE or DELISTED row of a stock (in file-name order) decides it; stocks never
 # named by such a row keep their quote.
 MERGED_PRICES_SQL = """
