@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.common import stored, text_bytes
@@ -147,6 +147,20 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     return rows.join(of_print, "print", "left").select(F.col("id").alias(id_column), "print", "component_id")
 
 
+def first_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                  shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """``docs`` with one row of each group of near duplicates: that of the least id.
+
+    Of several rows with that id, the one with the least hash of its text stays.
+    """
+    found = near_duplicates(docs, id_column, text_column, shingle_words, max_bits)
+    firsts = found.where(F.col(id_column).eqNullSafe(F.col("component_id"))).select(F.col("component_id").alias("id")).distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_column).alias("key"))
+    same_id = Window.partitionBy("key").orderBy(F.xxhash64(F.col(f"row.`{text_column}`")))
+    return (rows.join(firsts, rows.key.eqNullSafe(firsts.id), "left_semi")
+            .withColumn("n", F.row_number().over(same_id)).where("n = 1").select("row.*"))
+
+
 def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's fingerprint and the least ``doc_id`` among its near duplicates."""
     found = near_duplicates(source_table(spark, sf_dir, "documents"))
