@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from quarry.llm.mixing import _rates, mix
+from quarry.llm.mixing import MAX_RATE, _rates, mix
 
 
 def test_shares_meet_their_targets(make_docs, spark, prose):
@@ -37,7 +37,8 @@ def test_rates_are_the_least_squares_solution():
         steps.append(((share * rate) @ p - target) / first)
     rate = _rates(p, steps)
     slope = p @ (((share * rate) @ p - target) / first) + 1e-3 * (rate - 1)
-    assert np.all(slope > -1e-4) and np.all(np.abs(slope[rate > 0]) < 1e-4)
+    assert np.all(slope[rate == 0] > -1e-4) and np.all(slope[rate == MAX_RATE] < 1e-4)
+    assert np.all(np.abs(slope[(rate > 0) & (rate < MAX_RATE)]) < 1e-4)
 
 
 def test_without_rows_or_labels(make_docs, spark):
