@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +28,10 @@ BLOCK_IDS = 1 << 16
 END_ID = 0
 #: Remembered words of one worker, about 200 bytes each.
 MAX_KNOWN_WORDS = 500_000
+MAX_KNOWN_TAILS = 10_000
 DOCUMENTS_AT_ONCE = 1000
+#: Characters that never join a letter before them.
+PUNCTUATION = ",.;:!?()[]{}#$%&*+-/<=>@|~"
 
 BLOCKS = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("ids_before", pa.int64()), ("n_ids", pa.int64()), ("bits", pa.int32()),
                     ("first_doc", pa.int64()), ("last_doc", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("starts", pa.list_(pa.int64())),
@@ -67,11 +71,18 @@ def unpack(packed: bytes, bits: int, start: int, count: int) -> np.ndarray:
     return out.reshape(-1)[start - 8 * first:start - 8 * first + count]
 
 
+def _byte_characters() -> dict[int, int]:
+    """The characters that stand for bytes in byte-level vocabularies: visible ones for themselves, the rest from 256 on."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [b for b in range(256) if b not in visible]
+    return {b: 256 + i for i, b in enumerate(hidden)}
+
+
 class WordEncoder:
     """A byte-level BPE tokenizer that encodes each word once.
 
-    Such tokenizers never merge across a space that follows a visible character, so a text is encoded
-    in pieces cut there, and the ids of a piece are remembered.
+    Such tokenizers never merge across a space that follows a visible character, nor between a letter and
+    punctuation.  A text is encoded in pieces cut there, and the ids of words are remembered.
     """
 
     def __init__(self, tokenizer: str):
@@ -79,25 +90,56 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True
         self.bits = bits_for(self.tokenizer.get_vocab_size())
+        self.merge, self.characters = self.tokenizer.model.tokenize, _byte_characters()
         self.known: dict[str, bytes] = {}
-
-    def _encode(self, pieces: list[str]) -> list[bytes]:
-        return [np.array(e.ids, np.uint32).tobytes() for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        self.first: dict[str, bytes] = {}  # words without a space before them
+        self.tails: dict[str, bytes] = {}
+        self.line_end = self._plain(["\n"])[0]
+
+    def _plain(self, pieces: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+
+    def _word(self, word: str, lead: str) -> bytes:
+        """Ids of letters after ``lead``, a space or nothing: one piece for the merges of the vocabulary."""
+        known = self.known if lead else self.first
+        ids = known.get(word)
+        if ids is None:
+            seen = (lead + word).encode().decode("latin-1").translate(self.characters)
+            ids = array("I", [t.id for t in self.merge(seen)]).tobytes()
+            if len(known) < (MAX_KNOWN_WORDS if lead else MAX_KNOWN_WORDS // 10):
+                known[word] = ids
+        return ids
+
+    def _piece(self, piece: str, lead: str = " ") -> bytes:
+        """Ids of ``lead`` and ``piece``; words are remembered, and the first pieces whole."""
+        word = piece.rstrip(PUNCTUATION)
+        if word.isalpha():
+            ids = self._word(word, lead)
+            if len(word) < len(piece):
+                tail = piece[len(word):]
+                if tail not in self.tails:
+                    if len(self.tails) >= MAX_KNOWN_TAILS:
+                        self.tails.clear()
+                    self.tails[tail] = self._plain([tail])[0]
+                ids += self.tails[tail]
+        elif "\n" in piece and (lines := piece.split("\n")) == piece.split():  # single line ends between visible characters
+            ids = self.line_end.join([self._piece(lines[0], lead), *(self._piece(line, "") for line in lines[1:])])
+        else:
+            ids = self._plain([lead + piece])[0]
+        if lead and len(self.known) < MAX_KNOWN_WORDS // 4:
+            self.known[piece] = ids
+        return ids
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         odd = re.compile(r"\s ")
         cut = [re.split(r"(?<=\S) ", t) if odd.search(t) else t.split(" ") for t in texts]
-        first = self._encode([pieces[0] for pieces in cut])
-        new = list({p for pieces in cut for p in pieces[1:] if p not in self.known})
-        known = self.known
-        found = dict(zip(new, self._encode([" " + p for p in new])))
-        if len(known) + len(found) <= MAX_KNOWN_WORDS:
-            known.update(found)
-            found = {}
         out = []
-        for start, pieces in zip(first, cut):
-            rest = [known[p] if p in known else found[p] for p in pieces[1:]]
-            out.append(np.frombuffer(b"".join([start, *rest]), np.uint32))
+        for pieces in cut:
+            ids = list(map(self.known.get, pieces))
+            ids[0] = self._piece(pieces[0], "")
+            if None in ids:
+                ids = [self._piece(p) if i is None else i for p, i in zip(pieces, ids)]
+            out.append(np.frombuffer(b"".join(ids), np.uint32))
         return out
 
 
