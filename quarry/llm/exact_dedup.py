@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,9 +21,13 @@ from quarry.llm.common import stored, text_bytes
 from quarry.session import new_run_dir
 from quarry.sources.files import source_table
 
+#: Size of the filter for digests that several rows share: 8 MB, whatever the number of rows.
+FILTER_BITS = 1 << 26
 WHITE_SPACE = b" \t\n\v\f\r"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",  # else each partition reserves several MB of disk
+}
 ENTRY = "id bigint, digest binary, points int, locator string"
 
 
@@ -52,15 +57,21 @@ class DuplicateState:
     def add(self, entries: DataFrame) -> None:
         """Append entries and fold those not yet seen into the state; a stopped call is finished by the next."""
         entries.write.mode("append").parquet(f"{self.folder}/entries")
-        conf, before = self.spark.conf, self.spark.conf.get(PROVIDER)
-        conf.set(PROVIDER, ROCKSDB)
+        conf = self.spark.conf
+        before = {key: conf.get(key, None) for key in STATE_CONF}
+        for key, value in STATE_CONF.items():
+            conf.set(key, value)
         try:
             groups = (self.spark.readStream.schema(ENTRY).parquet(f"{self.folder}/entries").groupBy("digest")
                       .agg(_best("locator").alias("best"), F.count("*").alias("size")))
             (groups.writeStream.outputMode("update").trigger(availableNow=True)
              .option("checkpointLocation", f"{self.folder}/checkpoint").foreachBatch(self._keep).start().awaitTermination())
         finally:
-            conf.set(PROVIDER, before)
+            for key, value in before.items():
+                if value is None:
+                    conf.unset(key)
+                else:
+                    conf.set(key, value)
 
     def _keep(self, groups: DataFrame, batch: int) -> None:
         groups.write.mode("overwrite").parquet(f"{self.folder}/groups/batch={batch}")
@@ -75,11 +86,40 @@ class DuplicateState:
         return stored(changes.groupBy("digest").agg(newest.alias("now")).select("digest", "now.best", "now.size"), "duplicate-groups")
 
 
-def _differing_digests(copies: DataFrame, docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Digests whose texts are not all the same bytes.  Each task passes on two texts a digest at most."""
-    texts = docs.select(F.col(id_column).alias("id"), text_bytes(text_column).alias("text"))
-    same = texts.join(copies.select("id", "digest").distinct(), texts.id.eqNullSafe(copies.id)).select("digest", without_space("text").alias("plain"))
-    return same.groupBy("digest").agg((F.min("plain") != F.max("plain")).alias("differ")).where("differ").select("digest")
+def _bit(digest: Column) -> Column:
+    """Number of a digest's bit in the filter, from its first four bytes."""
+    first = F.coalesce(F.conv(F.hex(F.substring(digest, 1, 4)), 16, 10).cast("long"), F.lit(0))
+    return first.bitwiseAND(FILTER_BITS - 1)
+
+
+def _differing_digests(groups: DataFrame, docs: DataFrame, text_column: str, digest_bytes: int) -> DataFrame:
+    """Digests whose texts are not all the same bytes.
+
+    Only texts with a digest that several rows share are compared, and each task passes on two of a digest at
+    most.  A filter of fixed size picks them; what it lets through by mistake does no harm.
+    """
+    place = _bit(F.col("digest")) + 1
+    marked = (groups.where("size > 1").groupBy(F.bitmap_bucket_number(place).alias("bucket"))
+              .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect())
+    shared = np.zeros((FILTER_BITS >> 15, 1 << 12), np.uint8)
+    for row in marked:
+        shared[row.bucket - 1] = np.frombuffer(row.bits, np.uint8)
+    shared = docs.sparkSession.sparkContext.broadcast(shared.reshape(-1))
+
+    @F.arrow_udf("struct<digest:binary,plain:binary>")
+    def hits(texts: pa.Array) -> pa.Array:
+        digests, plains, marks = [], [], shared.value
+        for text in texts:
+            plain = text.as_py().translate(None, WHITE_SPACE)
+            digest = hashlib.sha256(plain).digest()[:digest_bytes]
+            bit = int.from_bytes(digest[:4], "big") % FILTER_BITS
+            hit = marks[bit >> 3] >> (bit & 7) & 1
+            digests.append(digest if hit else None)
+            plains.append(plain if hit else None)
+        return pa.StructArray.from_arrays([pa.array(digests, pa.binary()), pa.array(plains, pa.binary())], ["digest", "plain"])
+
+    compared = docs.select(hits(text_bytes(text_column)).alias("hit")).select("hit.*").where(F.col("digest").isNotNull())
+    return compared.groupBy("digest").agg((F.min("plain") != F.max("plain")).alias("differ")).where("differ").select("digest")
 
 
 def exact_duplicates(docs: DataFrame, state: DuplicateState, id_column: str = "doc_id", text_column: str = "text",
@@ -96,9 +136,7 @@ def exact_duplicates(docs: DataFrame, state: DuplicateState, id_column: str = "d
     docs = docs if earlier is None else docs.select(id_column, text_column).union(earlier.select(id_column, text_column))
     groups = state.groups()
     found = state.entries().join(groups, "digest").select("id", "digest", "points", (-F.col("best.minus_id")).alias("keep"), "size")
-    copies = stored(found.where("size > 1"), "copies")
-    differing = _differing_digests(copies, docs, id_column, text_column)
-    differing = stored(differing, "differing-digests")
+    differing = stored(_differing_digests(groups, docs, text_column, digest_bytes), "differing-digests")
     if not differing.isEmpty():
         found = _regrouped(found, differing, docs, id_column, text_column)
     return found.select(F.col("id").alias(id_column), F.col("keep").alias("keep_id"), F.col("size").alias("group_size"),
