@@ -8,8 +8,9 @@ fits the sentence model to the document labels, so it also tells which sentences
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from quarry.llm.common import id_remainder, text_bytes
 from quarry.sources.files import source_table
 
 #: Documents to train on at most, chosen by a hash of their id.
-MAX_TRAINING_DOCUMENTS = 6000
+MAX_TRAINING_DOCUMENTS = 4000
 MAX_FEATURES = 3000
 THRESHOLD = 0.3
 
@@ -29,9 +30,10 @@ SENTENCE_BYTES = bytes(10 if c in b".!?\n" else c + 32 if 65 <= c <= 90 else c i
                        for c in range(256))
 
 
-def features_of(word: bytes) -> list[bytes]:
-    """The word itself, and its beginnings and ends of 3 to 6 bytes."""
-    return [word, *(b"^" + word[:n] for n in range(3, 7) if n < len(word)), *(word[-n:] + b"$" for n in range(3, 7) if n < len(word))]
+def features_of(word: bytes) -> list[int]:
+    """Hashes of the word itself, and of its beginnings and ends of 3 to 6 bytes."""
+    sizes = range(3, min(7, len(word)))
+    return [crc32(word), *(crc32(word[:n], 1) for n in sizes), *(crc32(word[-n:], 2) for n in sizes)]
 
 
 def sentences_of(text: bytes) -> list[bytes]:
@@ -40,7 +42,7 @@ def sentences_of(text: bytes) -> list[bytes]:
 
 @dataclass
 class SentenceModel:
-    weights: dict[bytes, float]
+    weights: dict[int, float]
     bias: float
 
     def scorer(self):
@@ -58,18 +60,19 @@ class SentenceModel:
         return score
 
 
-def _telling_features(documents: list[set[bytes]], toxic: np.ndarray) -> dict[bytes, int]:
+def _telling_features(documents: Iterable[np.ndarray], toxic: np.ndarray) -> dict[int, int]:
     """Features whose share among toxic documents differs most from that among clean ones, numbered."""
-    yes, no = Counter(), Counter()
-    for found, label in zip(documents, toxic):
-        (yes if label else no).update(found)
-    n_yes, n_no = max(1, int(toxic.sum())), max(1, int((~toxic).sum()))
-
-    def strength(f: bytes) -> float:
-        p, q = (yes[f] + 0.5) / (n_yes + 1), (no[f] + 0.5) / (n_no + 1)
-        return abs(p - q) * abs(math.log(p / q))
-    often = [f for f in yes.keys() | no.keys() if yes[f] + no[f] >= 3]
-    return {f: i for i, f in enumerate(sorted(often, key=lambda f: (-strength(f), f))[:MAX_FEATURES])}
+    found = [np.zeros(0, np.uint32)], [np.zeros(0, np.uint32)]
+    for features, label in zip(documents, toxic):
+        found[int(label)].append(np.unique(features))
+    (clean, in_clean), (bad, in_toxic) = (np.unique(np.concatenate(f), return_counts=True) for f in found)
+    every = np.union1d(clean, bad)
+    no, yes = np.zeros(len(every)), np.zeros(len(every))
+    no[np.searchsorted(every, clean)], yes[np.searchsorted(every, bad)] = in_clean, in_toxic
+    p, q = (yes + 0.5) / (toxic.sum() + 1), (no + 0.5) / ((~toxic).sum() + 1)
+    strength = np.where(yes + no >= 3, np.abs(p - q) * np.abs(np.log(p / q)), 0)
+    best = np.argsort(-strength, kind="stable")[:MAX_FEATURES]
+    return {int(f): i for i, f in enumerate(every[best[strength[best] > 0]])}
 
 
 def train(texts: list[bytes], toxic: np.ndarray, rounds: int = 300, decay: float = 1e-4) -> SentenceModel:
@@ -77,18 +80,17 @@ def train(texts: list[bytes], toxic: np.ndarray, rounds: int = 300, decay: float
     toxic = np.asarray(toxic, bool)
     if not toxic.any():
         return SentenceModel({}, -10.0)
-    split = [[set(s.split()) for s in sentences_of(t)] for t in texts]
-    of_word: dict[bytes, list[bytes]] = {}
-    for sentence in (s for d in split for s in d):
-        for word in sentence:
-            if word not in of_word:
-                of_word[word] = features_of(word)
-    number = _telling_features([{f for w in set().union(*d) for f in of_word[w]} for d in split], toxic)
-    kept = {w: [number[f] for f in fs if f in number] for w, fs in of_word.items()}
+    word_number: dict[bytes, int] = {}
+    split = [[np.array([word_number.setdefault(w, len(word_number)) for w in set(s.split())], np.int32) for s in sentences_of(t)] for t in texts]
+    of_word = [np.array(features_of(w), np.uint32) for w in word_number]
+    none = np.zeros(0, np.uint32)
+    number = _telling_features((np.concatenate([none, *(of_word[w] for w in np.unique(np.concatenate(d)))]) for d in split), toxic)
+    kept = {w: found for w, fs in enumerate(of_word) if (found := [number[f] for f in fs.tolist() if f in number])}
+    del of_word, word_number
     first = np.cumsum([0, *(len(d) for d in split)])[:-1]
     at, feature = [], []
     for i, sentence in enumerate(s for d in split for s in d):
-        found = [f for w in sentence for f in kept[w]]
+        found = [f for w in sentence.tolist() if w in kept for f in kept[w]]
         feature.extend(found)
         at.extend([i] * len(found))
     at, feature, n = np.array(at, np.int64), np.array(feature, np.int64), int(sum(map(len, split)))
