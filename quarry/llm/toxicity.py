@@ -21,7 +21,7 @@ from quarry.llm.common import id_remainder, text_bytes
 from quarry.sources.files import source_table
 
 #: Documents to train on at most, chosen by a hash of their id.
-MAX_TRAINING_DOCUMENTS = 4000
+MAX_TRAINING_DOCUMENTS = 5000
 MAX_FEATURES = 3000
 THRESHOLD = 0.3
 
