@@ -27,8 +27,3 @@ def to_snake_case(df: DataFrame) -> DataFrame:
             raise ValueError(f"columns {seen[new]!r} and {old!r} both become {new!r}")
         seen[new] = old
     return df.toDF(*names)
-
-
-def move_column_last(df: DataFrame, column: str) -> DataFrame:
-    """Move one column to the end, e.g. a partition column before a positional insert."""
-    return df.select(*[c for c in df.columns if c != column], column)

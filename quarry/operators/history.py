@@ -117,8 +117,10 @@ class VersionedTable:
     def _versions(self) -> list[tuple[int, datetime]]:
         """Committed versions; read from the audit folder once, then kept as this writer adds to it."""
         if self._known is None:
-            self._known = sorted((r.version, r.committed_at)
-                                 for r in self.audit().select("version", "committed_at").collect())
+            # As text, so that the times do not shift to the time zone of this process.
+            written = F.date_format("committed_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+            self._known = sorted((version, datetime.fromisoformat(at))
+                                 for version, at in self.audit().select("version", written).collect())
         return self._known
 
     def latest_version(self) -> int | None:

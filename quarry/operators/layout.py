@@ -25,10 +25,13 @@ def table_bytes(spark: SparkSession, table: str) -> int:
 
 
 def file_stats(df: DataFrame) -> DataFrame:
-    """One row per data file: base name, row count and size on disk."""
-    return (df.select(F.col("_metadata.file_name").alias("file_name"),
+    """One row per data file that holds rows: base name, row count and size on disk.
+
+    Files are told apart by their full path: partitions may hold files of the same name.
+    """
+    return (df.select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_name").alias("file_name"),
                       F.col("_metadata.file_size").alias("size_bytes"))
-            .groupBy("file_name").agg(F.count(F.lit(1)).alias("num_rows"), F.max("size_bytes").alias("size_bytes"))
+            .groupBy("path", "file_name").agg(F.count(F.lit(1)).alias("num_rows"), F.max("size_bytes").alias("size_bytes"))
             .select("file_name", "num_rows", "size_bytes"))
 
 

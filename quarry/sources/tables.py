@@ -6,7 +6,6 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.functions.columns import move_column_last
 
 WRITE_MODES = ("overwrite", "append", "update")
 
@@ -63,7 +62,7 @@ def overwrite_partitions_table(spark: SparkSession, df: DataFrame, table: str, p
             writer = writer.option("path", location)
         writer.saveAsTable(table)
         return spark.table(table)
-    ordered = move_column_last(df.select(*[c for c in spark.table(table).columns]), partition_by)
+    ordered = df.select(spark.table(table).columns)  # a table lists its partition column last
     if mode == "append":
         ordered.write.insertInto(table)
     elif mode == "overwrite":

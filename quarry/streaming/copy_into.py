@@ -3,12 +3,14 @@
 Load tracking is Spark's file stream source: its checkpoint records every file
 path already taken, so rerunning a load (``availableNow``) picks up only new
 files and a rerun with nothing new adds nothing.  Each batch is written into the
-target under its batch id through ``foreachBatch`` with dynamic partition
+target under its checkpoint and batch id through ``foreachBatch`` with dynamic partition
 overwrite, so a replayed batch replaces its own rows instead of adding them.
 """
 
 from __future__ import annotations
 
+from hashlib import md5
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,20 +22,24 @@ BATCH_COLUMN = "_load_batch"
 
 def create_target(spark: SparkSession, table: str, schema: str) -> None:
     """A managed target table, partitioned by load batch (hidden from readers of ``load_rows``)."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({schema}, {BATCH_COLUMN} BIGINT) USING parquet "
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({schema}, {BATCH_COLUMN} STRING) USING parquet "
               f"PARTITIONED BY ({BATCH_COLUMN})")
 
 
-def _write_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id: int) -> None:
-    """Write one batch into its own partition; a replay of the batch replaces it."""
+def _write_batch(table: str, batch: DataFrame, checkpoint: str, batch_id: int) -> None:
+    """Write one batch into its own partition; a replay of the batch replaces it.
+
+    Columns take the table's types, so whole numbers fit a DOUBLE column.
+    """
+    load = F.lit(f"{md5(checkpoint.encode()).hexdigest()[:16]}-{batch_id}")
     session = batch.sparkSession  # foreachBatch hands over a DataFrame of a cloned session
     if not session.catalog.tableExists(table):
-        (batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")).write.partitionBy(BATCH_COLUMN)
+        (batch.withColumn(BATCH_COLUMN, load).write.partitionBy(BATCH_COLUMN)
          .saveAsTable(table))
         return
-    target_cols = [c for c in session.table(table).columns if c != BATCH_COLUMN]
-    rows = batch.select(*[F.col(c) if c in batch.columns else F.lit(None).alias(c) for c in target_cols],
-                        F.lit(batch_id).cast("bigint").alias(BATCH_COLUMN))
+    target = [f for f in session.table(table).schema.fields if f.name != BATCH_COLUMN]
+    rows = batch.select(*[(F.col(f.name) if f.name in batch.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in target],
+                        load.alias(BATCH_COLUMN))
     key = "spark.sql.sources.partitionOverwriteMode"
     before = session.conf.get(key)
     session.conf.set(key, "dynamic")
@@ -48,7 +54,7 @@ def copy_into(spark: SparkSession, table: str, landing: str, fmt: str, schema: s
     """Load files under ``landing`` not loaded before into ``table``; returns the table's rows."""
     create_target(spark, table, schema)
     stream = S.file_stream(spark, landing, fmt, schema, **options)
-    S.run_foreach_batch(stream, lambda batch, bid: _write_batch(spark, table, batch, bid), checkpoint)
+    S.run_foreach_batch(stream, lambda batch, bid: _write_batch(table, batch, checkpoint, bid), checkpoint)
     spark.catalog.refreshTable(table)
     return load_rows(spark, table)
 
@@ -63,12 +69,13 @@ def truncate(spark: SparkSession, table: str) -> None:
 
 
 def _widen(spark: SparkSession, table: str, incoming: T.StructType) -> None:
-    """Add incoming columns the table lacks (nullable); a type conflict raises."""
+    """Add incoming columns the table lacks (nullable); values that the stored type can't take raise."""
     current = {f.name: f.dataType for f in spark.table(table).schema.fields}
     new = []
     for f in incoming.fields:
         if f.name in current:
-            if current[f.name] != f.dataType and not isinstance(current[f.name], T.StringType):
+            whole_into_double = isinstance(f.dataType, T.LongType) and isinstance(current[f.name], T.DoubleType)
+            if current[f.name] != f.dataType and not isinstance(current[f.name], T.StringType) and not whole_into_double:
                 raise TypeError(f"column {f.name}: stored {current[f.name].simpleString()}, "
                                 f"incoming {f.dataType.simpleString()}")
         else:
@@ -95,7 +102,7 @@ def copy_into_evolving(spark: SparkSession, table: str, landing: str, checkpoint
         if spark.catalog.tableExists(table):
             _widen(spark, table, rows.schema)
             spark.catalog.refreshTable(table)
-        _write_batch(spark, table, rows, batch_id)
+        _write_batch(table, rows, checkpoint, batch_id)
 
     S.run_foreach_batch(stream, handle, checkpoint)
     spark.catalog.refreshTable(table)

@@ -16,11 +16,11 @@ from tests.conftest import assert_same_bag, duck
 
 @pytest.fixture(scope="module")
 def literal_orders(spark):
-    # The three small literal orders used throughout the higher-order-function examples.
+    # Made-up orders: a repeated item, an item without a price, and no items.
     return spark.createDataFrame([
-        (1, [("smartphone", 699, 1), ("laptop", 1199, 1), ("monitor", 399, 1)]),
-        (2, [("tablet", 599, 1), ("headphones", 199, 1), ("smartwatch", 299, 1)]),
-        (3, [("keyboard", 89, 1), ("mouse", 59, 1)]),
+        (1, [("smart kettle", 80, 2), ("desk lamp", 500, 1), ("smart kettle", 80, 2)]),
+        (2, [("wide monitor", 501, 3), ("cable", None, 4)]),
+        (3, []),
     ], "order_id int, items array<struct<name: string, price: bigint, quantity: bigint>>")
 
 
@@ -30,18 +30,19 @@ def test_filter_exists_aggregate_transform(literal_orders):
         "order_id", A.names_containing(items, "smart").alias("smart"),
         A.any_name_contains(items, "monitor").alias("monitor"), A.items_total(items).alias("total"),
         A.prices_with_tax(items).alias("taxed")).collect()}
-    assert [got[i].smart for i in (1, 2, 3)] == [["smartphone"], ["smartwatch"], []]
-    assert [got[i].monitor for i in (1, 2, 3)] == [True, False, False]
-    assert [got[i].total for i in (1, 2, 3)] == [2297, 1097, 148]
-    assert got[1].taxed == [Decimal("768.90"), Decimal("1318.90"), Decimal("438.90")]
+    assert [got[i].smart for i in (1, 2, 3)] == [["smart kettle", "smart kettle"], [], []]
+    assert [got[i].monitor for i in (1, 2, 3)] == [False, True, False]
+    assert [got[i].total for i in (1, 2, 3)] == [820, None, 0]
+    assert got[1].taxed == [Decimal("88.00"), Decimal("550.00"), Decimal("88.00")]
 
 
-def test_price_maps(literal_orders):
+def test_price_maps(spark):
+    # Made-up items around the price limit.
+    orders = spark.createDataFrame([([("desk lamp", 500, 1), ("wide monitor", 501, 3)],), ([],)],
+                                   "items array<struct<name: string, price: bigint, quantity: bigint>>")
     prices = A.name_price_map(F.col("items"))
-    above = {r.order_id: r.m for r in literal_orders.select("order_id", A.entries_above(prices, 500).alias("m")).collect()}
-    assert set(above[1]) == {"smartphone", "laptop"} and set(above[2]) == {"tablet"} and above[3] == {}
-    upper = literal_orders.select(A.rewrite_price_map(prices).alias("m")).first().m
-    assert upper["SMARTPHONE"] == Decimal("768.90")
+    assert [set(r.m) for r in orders.select(A.entries_above(prices, 500).alias("m")).collect()] == [{"wide monitor"}, set()]
+    assert orders.select(A.rewrite_price_map(prices).alias("m")).first().m == {"DESK LAMP": Decimal("550.00"), "WIDE MONITOR": Decimal("551.10")}
 
 
 def test_exists_is_three_valued_and_totals_propagate_null(spark):
