@@ -21,11 +21,11 @@ from quarry.sources.files import source_table
 
 ORDER = 5
 #: Longest contexts kept in the model, and words kept in memory: the most frequent ones, about 60 bytes each.
-MAX_GRAMS = 1 << 21
-MAX_COMMON_WORDS = 150_000
+MAX_GRAMS = 1 << 20
+MAX_COMMON_WORDS = 100_000
 #: Words and contexts that a task counts before it passes them on.
-TASK_WORDS = 400_000
-TASK_GRAMS = 2_000_000
+TASK_WORDS = 250_000
+TASK_GRAMS = 1_000_000
 
 COUNTS = "word binary, gram bigint, n bigint"
 SCORED = "struct<n_tokens:bigint,n_common:bigint,base:double,score:double,rare:array<struct<word:binary,n:int>>>"

@@ -17,7 +17,7 @@ import numpy as np
 
 #: Marks the start and end of a text; never occurs in UTF-8.
 EDGE = 0xFF
-CHUNK_BYTES = 1 << 22
+CHUNK_BYTES = 1 << 21
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
