@@ -2,9 +2,8 @@
 
 Order exports arrive as text, one JSON object per line.  Some writers leave the
 ``order_date`` value unquoted (``"order_date": 2024-03-17``), which is not JSON;
-the repair quotes exactly that value.  Lines that still fail to parse (truncated
-or junk) are flagged through Spark's corrupt-record column, so each line is
-parsed once, inside the JVM.
+the repair quotes exactly that value.  Each line is then parsed once, inside the
+JVM; lines that are still no JSON object (truncated or junk) give no order.
 """
 
 from __future__ import annotations
@@ -19,8 +18,6 @@ ORDER_DDL = ("order_id BIGINT, customer_id BIGINT, order_date STRING, order_stat
              "payment_method STRING, total_amount BIGINT, transaction_timestamp STRING, "
              f"items ARRAY<{ITEM_DDL}>")
 
-_CORRUPT = "_corrupt_record"
-
 # A bare yyyy-MM-dd written right after the order_date key.
 BARE_ORDER_DATE = r'("order_date": )(\d{4}-\d{2}-\d{2})'
 BARE_ORDER_DATE_PREFIX = r'"order_date": \d'
@@ -35,26 +32,27 @@ def needs_repair(value: Column) -> Column:
     return value.rlike(BARE_ORDER_DATE_PREFIX)
 
 
-def parse_order(text: Column) -> Column:
-    """Parse repaired order text into a struct holding the order fields and ``_corrupt_record``."""
-    return F.from_json(text, f"{ORDER_DDL}, {_CORRUPT} STRING",
-                       {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
-
+def parsed_lines(lines: DataFrame, keep: tuple[str, ...] = (), repair: bool = True) -> DataFrame:
+    """Every line with its order as the struct ``_o``, which is null unless the line is one JSON object.
 
-def parse_ok(parsed: Column) -> Column:
-    """True when the line was one valid JSON object of the order schema."""
-    return parsed.isNotNull() & parsed.getField(_CORRUPT).isNull()
+    A field whose value has another type than the order's is null.  Each line is read as the first of
+    two array elements, so that text behind the object breaks the array or changes its length.
+    Exploding that array keeps Spark from parsing a line again for every field or filter that follows.
+    """
+    value = repair_order_date(F.col("value")) if repair else F.col("value")
+    pair = F.from_json(F.concat(F.lit("["), value, F.lit(", {}]")), f"ARRAY<STRUCT<{ORDER_DDL}>>",
+                       {"allowSingleQuotes": "false"})
+    whole = F.filter(F.array(pair), lambda elements: F.size(elements) == 2)
+    return (lines.select(*keep, F.explode_outer(whole).alias("_pair"))
+            .select(*keep, F.col("_pair")[0].alias("_o")))
 
 
-def parse_order_lines(lines: DataFrame, value_col: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per parseable line with the order fields as columns; bad lines are dropped.
+def parse_order_lines(lines: DataFrame, keep: tuple[str, ...] = (), repair: bool = True) -> DataFrame:
+    """One row per line that holds an order, with the order's fields as columns; other lines are dropped.
 
     Every delivered line counts on its own: a line delivered twice gives two rows.
     """
-    parsed = lines.select(*keep, parse_order(repair_order_date(F.col(value_col))).alias("_o"))
-    fields = ["order_id", "customer_id", "order_date", "order_status", "payment_method",
-              "total_amount", "transaction_timestamp", "items"]
-    return parsed.where(parse_ok(F.col("_o"))).select(*keep, *[F.col("_o").getField(f).alias(f) for f in fields])
+    return parsed_lines(lines, keep, repair).where("_o IS NOT NULL").select(*keep, "_o.*")
 
 
 def flatten_items(orders: DataFrame, distinct_items: bool = True) -> DataFrame:
@@ -90,8 +88,7 @@ def monthly_summary(items: DataFrame) -> DataFrame:
 
 def parse_failures(lines: DataFrame) -> DataFrame:
     """Per landing file: lines, lines needing the date repair, lines still unparseable."""
-    parsed = parse_order(repair_order_date(F.col("value")))
-    return (lines.groupBy("file_name")
+    return (parsed_lines(lines, ("file_name", "value")).groupBy("file_name")
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.count_if(needs_repair(F.col("value"))).alias("repaired"),
-                 F.count_if(~parse_ok(parsed)).alias("failed")))
+                 F.count_if(F.col("_o").isNull()).alias("failed")))

@@ -1,35 +1,34 @@
-"""Queryable table history on plain Parquet: numbered versions, time travel,
-restore and expiry.
-
-A versioned table is two things under one root folder:
-
-* ``changes/`` -- Parquet partitioned by ``_version``: each version stores only
-  the rows it added (``_weight`` +1) and removed (``_weight`` -1).  Signed
-  weights make bags work: tables without a key and with repeated rows.
-* ``audit/`` -- one small JSON file per version (version, committed_at,
-  operation, rows_added, rows_removed), written *after* the version's changes.
-  A version exists once its audit entry exists.
-
-The table as of version ``v`` is the sum of weights per row over
-``_version <= v`` (partition-pruned), with each row repeated by its weight:
-one aggregate over the touched rows, not a rewrite of the table per version.
-Expiry folds old versions into a baseline so reads stop scanning them.
+"""Table history on plain Parquet: numbered versions, time travel, restore and expiry.
+
+A versioned table has two parts under one root folder:
+
+* ``changes/``: one folder for each write, with the rows that it added (``_weight`` 1) and removed
+  (``_weight`` -1).  Signed weights make bags work: tables without a key and with repeated rows.
+* ``audit/``: one Parquet table with a row for each version, which names the folder of its changes.
+  A write appends its audit rows last.  Changes that no audit row names, left by a stopped run, do not count.
+
+One write may bring many versions (``apply_changes``).  They share a folder, where ``_step`` tells them apart,
+and their commit times: the time of the write, then one microsecond more for each version, so that every
+version can be found by its time.  A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-import json
-import time
+import uuid
 from collections.abc import Sequence
-from datetime import datetime, timedelta, timezone
+from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.merge import Clause, MergeConflict, merge
+from quarry.operators.merge import MergeConflict
 
 DEFAULT_RETENTION_HOURS = 7 * 24
-AUDIT_SCHEMA = "version BIGINT, committed_at STRING, operation STRING, rows_added BIGINT, rows_removed BIGINT"
+EXPIRE = "EXPIRE"
+AUDIT_COLUMNS = ["version", "committed_at", "operation", "rows_added", "rows_removed"]
+AUDIT_SCHEMA = ("version BIGINT, committed_at TIMESTAMP, operation STRING, rows_added BIGINT, rows_removed BIGINT, "
+                "changes STRING, step STRING")
 
 
 class VersionError(ValueError):
@@ -40,146 +39,74 @@ class RetentionError(ValueError):
     """A retention period below the default without an explicit override."""
 
 
-class _Files:
-    """Small metadata files on the table's (shared) file system, through Hadoop's API."""
-
-    def __init__(self, spark: SparkSession):
-        self.spark = spark
-        self.conf = spark.sparkContext._jsc.hadoopConfiguration()
-        self.jvm = spark.sparkContext._jvm
-        self._fs = None
-
-    def _path(self, p: str):
-        return self.jvm.org.apache.hadoop.fs.Path(p)
-
-    def write(self, path: str, text: str) -> None:
-        """Create a small file; ``text`` is ASCII (JSON with escapes), written without checksum files."""
-        p = self._path(path)
-        if self._fs is None:
-            self._fs = p.getFileSystem(self.conf)
-            self._fs.setWriteChecksum(False)
-        out = self._fs.create(p, False)
-        try:
-            out.writeBytes(text)
-        finally:
-            out.close()
-
-    def read(self, path: str) -> str | None:
-        p = self._path(path)
-        fs = p.getFileSystem(self.conf)
-        if not fs.exists(p):
-            return None
-        stream = fs.open(p)
-        try:
-            reader = self.jvm.java.io.BufferedReader(self.jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            lines = []
-            line = reader.readLine()
-            while line is not None:
-                lines.append(line)
-                line = reader.readLine()
-            return "\n".join(lines)
-        finally:
-            stream.close()
-
-    def exists(self, path: str) -> bool:
-        p = self._path(path)
-        return p.getFileSystem(self.conf).exists(p)
-
-
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str, columns: Sequence[str]):
         self.spark = spark
         self.root = root.rstrip("/")
         self.columns = list(columns)
-        self._files = _Files(spark)
-        self._last_commit: datetime | None = None
-        self._known: list[tuple[int, datetime]] | None = None
 
-    # ------------------------------------------------------------ storage
-    @property
-    def changes_path(self) -> str:
-        return f"{self.root}/changes"
+    # ------------------------------------------------------------ the audit table
+    def _audit(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(AUDIT_SCHEMA).parquet(f"{self.root}/audit")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], AUDIT_SCHEMA)
 
-    def _audit_file(self, version: int) -> str:
-        return f"{self.root}/audit/{version:020d}.json"
+    def history(self) -> DataFrame:
+        """One row for each version, expired ones too: when and how it was written, and how many rows changed."""
+        return self._audit().where(F.col("operation") != EXPIRE).select(AUDIT_COLUMNS).orderBy("version")
 
-    def _meta(self) -> dict:
-        text = self._files.read(f"{self.root}/_retention.json")
-        return json.loads(text) if text else {}
+    def latest_version(self) -> int | None:
+        return self._audit().agg(F.max("version")).first()[0]
 
-    def audit(self) -> DataFrame:
-        """One row per committed version."""
-        if not self._files.exists(f"{self.root}/audit"):
-            return self.spark.createDataFrame([], AUDIT_SCHEMA)
-        df = self.spark.read.schema(AUDIT_SCHEMA).json(f"{self.root}/audit")
-        return df.withColumn("committed_at", F.to_timestamp("committed_at"))
-
-    def _versions(self) -> list[tuple[int, datetime]]:
-        """Committed versions; read from the audit folder once, then kept as this writer adds to it."""
-        if self._known is None:
-            # As text, so that the times do not shift to the time zone of this process.
-            written = F.date_format("committed_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-            self._known = sorted((version, datetime.fromisoformat(at))
-                                 for version, at in self.audit().select("version", written).collect())
-        return self._known
+    def _first_readable(self) -> int:
+        """The version that the last expiry kept, or 0."""
+        return self._audit().where(F.col("operation") == EXPIRE).agg(F.max("version")).first()[0] or 0
 
-    def latest_version(self) -> int | None:
-        versions = self._versions()
-        return versions[-1][0] if versions else None
-
-    def _commit_time(self) -> datetime:
-        now = datetime.now(timezone.utc).replace(tzinfo=None)
-        while self._last_commit is not None and now <= self._last_commit:
-            time.sleep(0.001)
-            now = datetime.now(timezone.utc).replace(tzinfo=None)
-        self._last_commit = now
-        return now
-
-    def _audit(self, version: int, operation: str, added: int, removed: int) -> None:
-        known = self._versions()
-        at = self._commit_time()
-        entry = {"version": version, "committed_at": at.isoformat(sep=" "),
-                 "operation": operation, "rows_added": added, "rows_removed": removed}
-        self._files.write(self._audit_file(version), json.dumps(entry))
-        known.append((version, at))
-
-    def _write_changes(self, changes: DataFrame, first_version: int) -> dict[int, tuple[int, int]]:
-        """Write change rows (data, _weight, _version >= first_version) as one new file set.
-
-        All versions of one write share a folder, sorted by ``_version`` so that
-        Parquet min/max statistics let a time-travel read skip later versions.
-        Returns per-version (added, removed), counted from what was written.
-        """
-        folder = f"{self.changes_path}/from-{first_version:020d}"
-        (changes.select(*self.columns, "_weight", "_version").hint("rebalance")
-         .sortWithinPartitions("_version").write.mode("errorifexists").parquet(folder))
-        counts = (self.spark.read.parquet(folder).groupBy("_version")
-                  .agg(F.count_if(F.col("_weight") > 0).alias("a"), F.count_if(F.col("_weight") < 0).alias("r"))
-                  .collect())
-        return {r["_version"]: (r["a"], r["r"]) for r in counts}
+    def readable_versions(self) -> DataFrame:
+        return self.history().where(F.col("version") >= self._first_readable()).select("version")
 
-    def _change_rows(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.changes_path}/from-*")
+    def version_at(self, instant: datetime) -> int:
+        """Latest version committed at or before ``instant``; a time without a zone is local time."""
+        version = self.history().where(F.col("committed_at") <= F.lit(instant)).agg(F.max("version")).first()[0]
+        if version is None:
+            raise VersionError(f"no version committed at or before {instant}")
+        return version
 
     # ------------------------------------------------------------ reads
     def as_of(self, version: int) -> DataFrame:
-        """The table's rows as of ``version``; unknown or expired versions raise."""
-        known = {v for v, _ in self._versions()}
-        meta = self._meta()
-        if version not in known:
+        """The table's rows as of ``version``; unknown or expired versions raise.
+
+        Reads the changes since the last expiry's copy of the table, and sums their weights for each row.
+        """
+        audit = self._audit()
+        wanted = audit.where((F.col("version") == version) & (F.col("operation") != EXPIRE)).first()
+        if wanted is None:
             raise VersionError(f"version {version} does not exist")
-        if version < meta.get("expired_before", -1):
+        first = self._first_readable()
+        if version < first:
             raise VersionError(f"version {version} has expired")
-        base_version = meta.get("baseline_version", -1)
-        parts = self._change_rows().where(
-            (F.col("_version") > base_version) & (F.col("_version") <= version))
-        rows = parts.select(*self.columns, "_weight")
-        if base_version >= 0:
-            baseline = self.spark.read.parquet(meta["baseline"]).select(*self.columns, "_weight")
-            rows = baseline.unionByName(rows)
-        net = rows.groupBy(*self.columns).agg(F.sum("_weight").alias("__w")).where("__w > 0")
-        return net.select(F.explode(F.array_repeat(F.struct(*self.columns), F.col("__w").cast("int"))).alias("r")
-                          ).select("r.*")
+        copies = audit.where((F.col("operation") == EXPIRE) & (F.col("version") == first))
+        later = audit.where((F.col("operation") != EXPIRE) & (F.col("version") <= version))
+        copy = copies.select("changes").first()
+        if copy is not None:
+            later = later.where(F.col("version") > first)
+        # One row for each write, however many versions it brought.
+        writes = later.groupBy("changes").agg(F.min("step").alias("first"), F.max("step").alias("last")).collect()
+        rows = [] if copy is None else [self.spark.read.parquet(copy.changes)]
+        whole = [w.changes for w in writes if w.first is None]
+        if whole:
+            rows.append(self.spark.read.parquet(*whole))
+        rows += [self.spark.read.parquet(w.changes).where(F.col("_step").between(w.first, w.last))
+                 for w in writes if w.first is not None]
+        changes = rows[0].select(*self.columns, "_weight")
+        for more in rows[1:]:
+            changes = changes.unionByName(more.select(*self.columns, "_weight"))
+        net = changes.groupBy(*self.columns).agg(F.sum("_weight").cast("int").alias("__n")).where("__n > 0")
+        return (net.select(F.explode(F.array_repeat(F.struct(*self.columns), F.col("__n"))).alias("__row"))
+                .select("__row.*"))
 
     def current(self) -> DataFrame:
         latest = self.latest_version()
@@ -187,140 +114,108 @@ class VersionedTable:
             raise VersionError("the table has no versions")
         return self.as_of(latest)
 
-    def version_at(self, instant: datetime) -> int:
-        """Latest version committed at or before ``instant``."""
-        eligible = [v for v, t in self._versions() if t <= instant]
-        if not eligible:
-            raise VersionError(f"no version committed at or before {instant}")
-        return eligible[-1]
-
-    def history(self) -> DataFrame:
-        return self.audit().orderBy("version")
-
     # ------------------------------------------------------------ writes
-    def _diff(self, old: DataFrame | None, new: DataFrame, version: int) -> DataFrame:
-        added = new if old is None else new.exceptAll(old)
-        plus = added.select(*self.columns, F.lit(1).alias("_weight"))
-        if old is None:
-            diff = plus
-        else:
-            diff = plus.unionByName(old.exceptAll(new).select(*self.columns, F.lit(-1).alias("_weight")))
-        return diff.withColumn("_version", F.lit(version).cast("bigint"))
-
-    def commit(self, new_rows: DataFrame, operation: str) -> int:
-        """Record ``new_rows`` as the table's next version (create, overwrite, restore, merge...)."""
+    def _write(self, changes: DataFrame, operation: str, versions: DataFrame) -> None:
+        """Write change rows, then the audit rows of ``versions`` (version, step) in one append."""
+        folder = f"{self.root}/changes/{uuid.uuid4().hex}"
+        # Sorted, so that reads of early versions can skip later steps by Parquet's statistics.
+        (changes.select(*self.columns, "_weight", "_step").hint("rebalance").sortWithinPartitions("_step")
+         .write.parquet(folder))
+        counts = (self.spark.read.parquet(folder).groupBy(F.col("_step").alias("counted"))
+                  .agg(F.count_if(F.col("_weight") > 0).alias("added"), F.count_if(F.col("_weight") < 0).alias("removed")))
+        before = self._audit().agg(F.max("version").alias("version"), F.max(F.unix_micros("committed_at")).alias("at")).first()
+        first = 0 if before.version is None else before.version + 1
+        start = F.greatest(F.unix_micros(F.current_timestamp()), F.lit((before.at or 0) + 1))
+        rows = versions.join(counts, F.col("step").eqNullSafe(F.col("counted")), "left").select(
+            "version", F.timestamp_micros(start + F.col("version") - first).alias("committed_at"),
+            F.lit(operation).alias("operation"), F.coalesce("added", F.lit(0)).alias("rows_added"),
+            F.coalesce("removed", F.lit(0)).alias("rows_removed"), F.lit(folder).alias("changes"), "step")
+        # One file, which appears whole or not at all.
+        rows.coalesce(1).write.mode("append").parquet(f"{self.root}/audit")
+
+    def _write_one(self, changes: DataFrame, operation: str) -> int:
         latest = self.latest_version()
         version = 0 if latest is None else latest + 1
-        old = None if latest is None else self.current()
-        counts = self._write_changes(self._diff(old, new_rows.select(*self.columns), version), version)
-        added, removed = counts.get(version, (0, 0))
-        self._audit(version, operation, added, removed)
+        self._write(changes.withColumn("_step", F.lit(None).cast("string")), operation,
+                    self.spark.createDataFrame([(version, None)], "version BIGINT, step STRING"))
         return version
 
+    def commit(self, new_rows: DataFrame, operation: str) -> int:
+        """Record ``new_rows`` as the table's next version (create, overwrite, restore, merge...)."""
+        new = new_rows.select(*self.columns)
+        if self.latest_version() is None:
+            return self._write_one(new.withColumn("_weight", F.lit(1)), operation)
+        old = self.current()
+        return self._write_one(new.exceptAll(old).withColumn("_weight", F.lit(1)).unionByName(
+            old.exceptAll(new).withColumn("_weight", F.lit(-1))), operation)
+
     def create(self, rows: DataFrame) -> int:
         if self.latest_version() is not None:
             raise VersionError("table already exists")
         return self.commit(rows, "CREATE")
 
     def insert(self, rows: DataFrame) -> int:
-        latest = self.latest_version()
-        version = latest + 1
-        counts = self._write_changes(rows.select(*self.columns, F.lit(1).alias("_weight"),
-                                                 F.lit(version).cast("bigint").alias("_version")), version)
-        self._audit(version, "WRITE", counts.get(version, (0, 0))[0], 0)
-        return version
-
-    def merge(self, source: DataFrame, keys: Sequence[str], clauses: Sequence[Clause]) -> int:
-        return self.commit(merge(self.current(), source, keys, clauses, self.columns), "MERGE")
+        return self._write_one(rows.select(*self.columns, F.lit(1).alias("_weight")), "WRITE")
 
     def restore(self, version: int) -> int:
         """Make ``version`` current again as a new version; later versions stay readable."""
         return self.commit(self.as_of(version), "RESTORE")
 
-    def expire(self, retention_hours: float = DEFAULT_RETENTION_HOURS, override: bool = False,
-               now: datetime | None = None) -> list[int]:
-        """Fold versions older than the retention period into a baseline.
+    def expire(self, retention_hours: float = DEFAULT_RETENTION_HOURS, override: bool = False) -> int:
+        """End the reading of versions replaced before the retention period; returns the first that stays readable.
 
-        The newest version always stays readable.  A period shorter than the
-        default needs ``override``.  Returns the versions still readable.
+        Its rows are copied, so that reads no longer scan older changes.  The newest version always stays.
+        A period shorter than the default needs ``override``.
         """
         if retention_hours < DEFAULT_RETENTION_HOURS and not override:
             raise RetentionError(f"retention {retention_hours}h is below the default "
                                  f"{DEFAULT_RETENTION_HOURS}h; pass override=True to allow it")
-        versions = self._versions()
-        now = now or datetime.now(timezone.utc).replace(tzinfo=None)
-        cutoff = now - timedelta(hours=retention_hours)
-        keep_from = max([v for v, t in versions if t <= cutoff] or [versions[0][0]])
-        keep_from = min(keep_from, versions[-1][0])
-        meta = self._meta()
-        if keep_from > meta.get("expired_before", -1):
-            baseline_path = f"{self.root}/baseline/v{keep_from:020d}"
-            (self.as_of(keep_from).select(*self.columns, F.lit(1).alias("_weight"))
-             .write.mode("errorifexists").parquet(baseline_path))
-            meta = {"expired_before": keep_from, "baseline_version": keep_from, "baseline": baseline_path}
-            self._files.write(f"{self.root}/_retention_{keep_from:020d}.json", json.dumps(meta))
-            self._files_replace_meta(meta)
-        return [v for v, _ in versions if v >= keep_from]
-
-    def _files_replace_meta(self, meta: dict) -> None:
-        path = f"{self.root}/_retention.json"
-        p = self._files._path(path)
-        fs = p.getFileSystem(self._files.conf)
-        out = fs.create(p, True)
-        try:
-            out.write(bytearray(json.dumps(meta).encode("utf-8")))
-        finally:
-            out.close()
-
-    def readable_versions(self) -> list[int]:
-        floor = self._meta().get("expired_before", -1)
-        return [v for v, _ in self._versions() if v >= floor]
-
-    # ------------------------------------------------------------ bulk change application
-    def apply_changes(self, changes: DataFrame, keys: Sequence[str], version_col: str, action_col: str,
-                      operation: str = "MERGE") -> list[int]:
-        """Apply keyed change sets in version order, one new version per distinct ``version_col``.
-
-        ``action_col`` is 'upsert', 'delete' or null (no effect).  Within each
-        version exact duplicate rows count once, and several differing
-        decisive rows for one key raise.  The result equals running one MERGE
-        per version (update and insert on upsert, delete on delete), but all
-        versions' change rows come from one windowed pass over the changes,
-        written in one job; each version then gets its own audit entry, in
-        order.  Versions are numbered after the current latest.
+        cutoff = F.timestamp_micros(F.unix_micros(F.current_timestamp()) - int(retention_hours * 3_600_000_000))
+        keep = self.history().where(F.col("committed_at") <= cutoff).agg(F.max("version")).first()[0] or 0
+        if keep > self._first_readable():
+            copy = f"{self.root}/changes/{uuid.uuid4().hex}"
+            self.as_of(keep).withColumn("_weight", F.lit(1)).write.parquet(copy)
+            entry = self.spark.range(1).select(
+                F.lit(keep).cast("bigint").alias("version"), F.current_timestamp().alias("committed_at"),
+                F.lit(EXPIRE).alias("operation"), F.lit(0).cast("bigint").alias("rows_added"),
+                F.lit(0).cast("bigint").alias("rows_removed"), F.lit(copy).alias("changes"), F.lit(None).cast("string").alias("step"))
+            entry.coalesce(1).write.mode("append").parquet(f"{self.root}/audit")
+        return self._first_readable()
+
+    # ------------------------------------------------------------ many change sets at once
+    def apply_changes(self, changes: DataFrame, keys: Sequence[str], step: str, action: str,
+                      operation: str = "MERGE") -> None:
+        """Apply keyed change sets in the order of the text column ``step``, one new version for each of its values.
+
+        ``action`` is 'upsert', 'delete' or null (no effect).  The result equals one MERGE after another,
+        but all change rows come from one pass over the changes.  Exact duplicates within a step count
+        once; several differing rows for one key raise, whatever their action.  Null keys match no row.
         """
         latest = self.latest_version()
-        base = self.current() if latest is not None else None
         data = [c for c in self.columns if c not in keys]
-        steps = changes.select(version_col).distinct().orderBy(version_col)
-        numbered = steps.withColumn("__n", F.row_number().over(Window.orderBy(version_col)))
-        # The numbering window sees one row per version (file), not the changes.
-        events = (changes.where(F.col(action_col).isNotNull()).select(*keys, *data, version_col, action_col)
-                  .distinct().join(F.broadcast(numbered), version_col))
-        conflicts = events.groupBy(*keys, "__n").agg(F.count(F.lit(1)).alias("__c")).where("__c > 1")
-        if conflicts.limit(1).count():
-            raise MergeConflict(f"several differing change rows for one key in one version on {list(keys)}")
-        first = (latest + 1) if latest is not None else 0
-        after = F.when(F.col(action_col) == "upsert", F.struct(*data))
-        w = Window.partitionBy(*keys).orderBy("__n")
-        chain = events.select(*keys, "__n", after.alias("__after"), F.lit(True).alias("__event"))
-        if base is not None:
-            start = base.select(*keys, F.lit(0).alias("__n"), F.struct(*data).alias("__after"),
-                                F.lit(False).alias("__event"))
-            chain = chain.unionByName(start)
-        chain = chain.withColumn("__before", F.lag("__after").over(w)).where("__event")
-        changed = chain.where(~F.col("__after").eqNullSafe(F.col("__before")))
-        version = (F.col("__n") + F.lit(first - 1)).cast("bigint").alias("_version")
-        plus = changed.where(F.col("__after").isNotNull()).select(
-            *keys, *[F.col("__after").getField(c).alias(c) for c in data], F.lit(1).alias("_weight"), version)
-        minus = changed.where(F.col("__before").isNotNull()).select(
-            *keys, *[F.col("__before").getField(c).alias(c) for c in data], F.lit(-1).alias("_weight"), version)
-        counts = self._write_changes(plus.unionByName(minus), first)
-        total = steps.count()
-        versions = []
-        for i in range(1, total + 1):
-            v = first + i - 1
-            added, removed = counts.get(v, (0, 0))
-            self._audit(v, operation, added, removed)
-            versions.append(v)
-        return versions
+        keyed = F.lit(True)
+        for key in keys:
+            keyed = keyed & F.col(key).isNotNull()
+        events = changes.distinct()
+        if not events.where(keyed).groupBy(*keys, step).count().where("count > 1").isEmpty():
+            raise MergeConflict(f"several differing change rows for one {', '.join(keys)} in one {step}")
+
+        chain = events.where(F.col(action).isNotNull()).select(
+            *keys, F.col(step).alias("_step"), F.when(F.col(action) == "upsert", F.struct(*data)).alias("__after"))
+        if latest is not None:
+            # Rows of the table come before every step.
+            chain = chain.unionByName(self.current().where(keyed).select(
+                *keys, F.lit(None).cast("string").alias("_step"), F.struct(*data).alias("__after")))
+        before = F.lag("__after").over(Window.partitionBy(*keys).orderBy(F.col("_step").asc_nulls_first()))
+        changed = (chain.withColumn("__before", F.when(keyed, before)).where("_step IS NOT NULL")
+                   .where(~F.col("__after").eqNullSafe(F.col("__before"))))
+        sides = F.explode(F.array(F.struct(F.col("__after").alias("row"), F.lit(1).alias("weight")),
+                                  F.struct(F.col("__before").alias("row"), F.lit(-1).alias("weight"))))
+        rows = changed.select(*keys, "_step", sides.alias("__side")).where("__side.row IS NOT NULL").select(
+            *keys, "__side.row.*", F.col("__side.weight").alias("_weight"), "_step")
+
+        # The window sees one row for each step, not the changes.
+        steps = changes.select(F.col(step).alias("step")).where("step IS NOT NULL").distinct()
+        first = 0 if latest is None else latest + 1
+        number = F.row_number().over(Window.orderBy("step")) + F.lit(first - 1)
+        self._write(rows, operation, steps.select(number.cast("bigint").alias("version"), "step"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -29,9 +29,8 @@ class Clause:
 
 def check_unique_source(source: DataFrame, keys: Sequence[str], target: DataFrame) -> None:
     """Raise when one target key is matched by several differing source rows."""
-    dup = (source.distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).where("__n > 1")
-           .join(target.select(*keys).distinct(), list(keys), "left_semi"))
-    if dup.limit(1).count():
+    repeated = source.distinct().groupBy(*keys).count().where("count > 1")
+    if not repeated.join(target.select(*keys), list(keys), "left_semi").isEmpty():
         raise MergeConflict(f"several source rows match one target row on {list(keys)}")
 
 
@@ -39,40 +38,28 @@ def merge(target: DataFrame, source: DataFrame, keys: Sequence[str], clauses: Se
           columns: Sequence[str] | None = None) -> DataFrame:
     """The target after the merge, as a DataFrame (the caller writes it).
 
-    Conditions are SQL over ``s.<col>`` and ``t.<col>``.  Exact duplicate
-    source rows count once.
+    Conditions are SQL over ``s.<column>`` of the source, which may have columns that the target lacks,
+    and ``t.<column>`` of the target.  Exact duplicate source rows count once.
     """
     columns = list(columns or target.columns)
-    src = source.select(*columns).distinct()
-    check_unique_source(src, keys, target)
-    t = target.select(*columns, F.lit(True).alias("__t"))
-    s = src.select(*[F.col(c).alias(f"__s_{c}") for c in columns], F.lit(True).alias("__s"))
-    on = [t[k] == s[f"__s_{k}"] for k in keys]
-    joined = t.join(s, on, "full_outer")
-    ctx = joined.select(*[F.col(c).alias(f"__t_{c}") for c in columns], *[F.col(f"__s_{c}") for c in columns],
-                        F.col("__t").isNotNull().alias("__matched_t"), F.col("__s").isNotNull().alias("__matched_s"))
-
-    def cond(expr: str | None) -> Column:
-        if expr is None:
-            return F.lit(True)
-        text = expr
-        for c in columns:
-            text = text.replace(f"s.{c}", f"__s_{c}").replace(f"t.{c}", f"__t_{c}")
-        return F.coalesce(F.expr(text), F.lit(False))
-
-    matched = F.col("__matched_t") & F.col("__matched_s")
-    only_s = ~F.col("__matched_t") & F.col("__matched_s")
-    action = None
-    for cl in clauses:
-        when = (matched if cl.kind in ("update", "delete") else only_s) & cond(cl.condition)
-        action = F.when(when, cl.kind) if action is None else action.when(when, cl.kind)
-    action = (action if action is not None else F.lit(None)).otherwise(
-        F.when(F.col("__matched_t"), "keep").otherwise("skip"))
-    decided = ctx.withColumn("__action", action)
+    source = source.distinct()
+    check_unique_source(source, keys, target)
+    t = target.withColumn("__present", F.lit(True)).alias("t")
+    s = source.withColumn("__present", F.lit(True)).alias("s")
+    same_key = F.lit(True)
+    for key in keys:
+        same_key = same_key & (F.col(f"t.`{key}`") == F.col(f"s.`{key}`"))
+    in_target, in_source = F.col("t.__present").isNotNull(), F.col("s.__present").isNotNull()
+
+    action = F.when(F.lit(False), "")
+    for clause in clauses:
+        rows = in_source & (~in_target if clause.kind == "insert" else in_target)
+        action = action.when(rows & F.expr(clause.condition or "true"), clause.kind)
+    action = action.when(in_target, "keep")
     take_source = F.col("__action").isin("update", "insert")
-    result = decided.where(F.col("__action").isin("keep", "update", "insert")).select(
-        *[F.when(take_source, F.col(f"__s_{c}")).otherwise(F.col(f"__t_{c}")).alias(c) for c in columns])
-    return result
+    return (t.join(s, same_key, "full_outer").withColumn("__action", action)
+            .where("__action IN ('keep', 'update', 'insert')")
+            .select(*[F.when(take_source, F.col(f"s.`{c}`")).otherwise(F.col(f"t.`{c}`")).alias(c) for c in columns]))
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:

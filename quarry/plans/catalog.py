@@ -49,13 +49,9 @@ def create_if_absent(spark: SparkSession, name: str, query: DataFrame, location:
 
 def parsed_order_summary(lines: DataFrame) -> DataFrame:
     """One row per line, parseable or not: ids, status and the number of items."""
-    o = O.parse_order(O.repair_order_date(F.col("value")))
-    ok = O.parse_ok(o)
-    items = o.getField("items")
-    return lines.select(F.when(ok, o.getField("order_id")).alias("order_id"),
-                        F.when(ok, o.getField("customer_id")).alias("customer_id"),
-                        F.when(ok, o.getField("order_status")).alias("order_status"),
-                        F.when(ok & items.isNotNull(), F.size(items)).alias("n_items"))
+    return O.parsed_lines(lines).select(
+        "_o.order_id", "_o.customer_id", "_o.order_status",
+        F.when(F.col("_o.items").isNotNull(), F.size("_o.items")).alias("n_items"))
 
 
 def orders_bronze_ctas(spark: SparkSession, lines: DataFrame, lake: Lakehouse) -> DataFrame:

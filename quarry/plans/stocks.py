@@ -3,6 +3,8 @@ history, time travel, restore, expiry, literal inserts and incremental loads."""
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ def build_price_history(spark: SparkSession, quotes: DataFrame, changes: DataFra
     """Version 0 holds ``quotes``; version k merges the k-th change file in file-name order."""
     table = VersionedTable(spark, root, PRICE_COLUMNS)
     table.create(quotes.select(*PRICE_COLUMNS))
-    actions = changes.select(*PRICE_COLUMNS, "file_name", change_action(F.col("status")).alias("action"))
+    actions = changes.select(*PRICE_COLUMNS, "status", "file_name", change_action(F.col("status")).alias("action"))
     table.apply_changes(actions, ["stock_id"], "file_name", "action")
     return table
 
@@ -46,7 +48,7 @@ def stock_price_merge(spark: SparkSession, source_dir: str, lake: Lakehouse | No
 
 def stock_quotes_versions(spark: SparkSession, source_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     table, _ = _history(spark, source_dir, lake)
-    return table.history().select("version", "committed_at", "operation", "rows_added", "rows_removed")
+    return table.history()
 
 
 def stock_quotes_version_as_of(spark: SparkSession, source_dir: str, lake: Lakehouse | None = None) -> DataFrame:
@@ -59,8 +61,8 @@ def stock_quotes_timestamp_as_of(spark: SparkSession, source_dir: str,
                                  lake: Lakehouse | None = None) -> DataFrame:
     """The table at the commit instant of version n (half the number of change files)."""
     table, files = _history(spark, source_dir, lake)
-    instant = dict((r.version, r.committed_at) for r in table.audit().collect())[files // 2]
-    return table.as_of(table.version_at(instant))
+    micros = table.history().where(F.col("version") == files // 2).select(F.unix_micros("committed_at")).first()[0]
+    return table.as_of(table.version_at(datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=micros)))
 
 
 def stock_quotes_restore(spark: SparkSession, source_dir: str, lake: Lakehouse | None = None) -> DataFrame:
@@ -74,7 +76,7 @@ def stock_quotes_expire(spark: SparkSession, source_dir: str, lake: Lakehouse |
     """Expire all history (retention zero, explicitly allowed); list the versions still readable."""
     table, _ = _history(spark, source_dir, lake)
     table.expire(0, override=True)
-    return spark.createDataFrame([(v,) for v in table.readable_versions()], "version bigint")
+    return table.readable_versions()
 
 
 def insert_values(spark: SparkSession, table: str, columns: list[str], rows: list[tuple]) -> None:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import json
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from quarry.operators.history import _Files
-
 
 def file_stream(spark: SparkSession, path: str, fmt: str, schema: T.StructType | str, **options) -> DataFrame:
     """New files under ``path`` as a stream; a file is read once, identified by its path."""
@@ -36,14 +37,15 @@ def inferred_schema(spark: SparkSession, path: str, fmt: str, schema_location: s
     BIGINT, other values text); hints then set the named columns' types.  A
     restart reuses the stored schema, so it is fixed within and across runs.
     """
-    files = _Files(spark)
-    stored = files.read(f"{schema_location}/schema.json")
-    if stored:
-        return T.StructType.fromJson(__import__("json").loads(stored))
+    try:
+        return T.StructType.fromJson(json.loads(spark.read.text(schema_location).first().value))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
     inferred = spark.read.format(fmt).options(**options).load(path).schema
     inferred = T.StructType([f for f in inferred.fields if f.name != "_corrupt_record"])
     schema = overlay_hints(inferred, hints)
-    files.write(f"{schema_location}/schema.json", schema.json())
+    spark.createDataFrame([(schema.json(),)], "value STRING").coalesce(1).write.text(schema_location)
     return schema
 
 

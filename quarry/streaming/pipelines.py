@@ -69,9 +69,12 @@ class Feed:
         return self.lake.path("_checkpoints", f"{self.name}_{stage}")
 
 
-def bronze(spark: SparkSession, feed: Feed, landing: str, fmt: str, schema, **options) -> DataFrame:
+def bronze(spark: SparkSession, feed: Feed, landing: str, fmt: str, schema,
+           parse: Callable[[DataFrame], DataFrame] | None = None, **options) -> DataFrame:
     """Stream newly landed files into the bronze table with source file and load time."""
     stream = S.with_lineage(S.file_stream(spark, landing, fmt, schema, **options))
+    if parse is not None:
+        stream = parse(stream)
     S.run_to_table(stream, feed.location("bronze"), feed.checkpoint("bronze"))
     return feed.lake.publish("bronze", feed.name, feed.location("bronze"))
 
@@ -177,9 +180,10 @@ def _explode_items(orders: DataFrame) -> DataFrame:
 
 
 def orders_feed(spark: SparkSession, landing: str, lake: Lakehouse) -> DataFrame:
-    """Orders: JSON files (malformed lines dropped) -> bronze -> rules -> one row per item."""
+    """Orders: JSON files (lines that are no JSON object dropped) -> bronze -> rules -> one row per item."""
     feed = Feed(lake, "orders_feed")
-    bronze(spark, feed, landing, "json", O.ORDER_DDL, mode="DROPMALFORMED")
+    bronze(spark, feed, landing, "text", "value STRING",
+           lambda lines: O.parse_order_lines(lines, ("file_path", "ingestion_date"), repair=False))
     return clean(spark, feed, ORDER_RULES, _explode_items)
 
 

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import time
+from datetime import date, datetime, timedelta, timezone
+
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from quarry.lakehouse import Lakehouse
 from quarry.operators.history import RetentionError, VersionedTable, VersionError
 from quarry.operators.merge import Clause, MergeConflict, merge
 from quarry.plans import stocks
 from quarry.sources.files import source_table
-from tests.conftest import rows_of
 
 
 def test_versions_reconstruct_every_write(spark):
@@ -29,7 +30,8 @@ def test_versions_reconstruct_every_write(spark):
         t.as_of(9)
     with pytest.raises(RetentionError):
         t.expire(1)
-    assert t.expire(0, override=True) == [3]
+    assert t.expire(0, override=True) == 3
+    assert [r.version for r in t.readable_versions().collect()] == [3]
     with pytest.raises(VersionError):
         t.as_of(2)
     assert sorted(r.id for r in t.current().collect()) == [1, 2]
@@ -48,14 +50,57 @@ def test_merge_clauses_and_conflicts(spark):
     # Made-up price rows for the test.
     target = spark.createDataFrame([("A", 1.0), ("B", 2.0), ("C", 3.0)], "k string, v double")
     source = spark.createDataFrame([("A", 10.0, "ACTIVE"), ("B", 0.0, "DELISTED"), ("D", 4.0, "ACTIVE"),
-                                    ("E", 5.0, "DELISTED"), ("C", 9.0, "SUSPENDED")], "k string, v double, s string")
-    clauses = [Clause("update", "s.s = 'ACTIVE'"), Clause("delete", "s.s = 'DELISTED'"),
-               Clause("insert", "s.s = 'ACTIVE'")]
-    out = merge(target.withColumn("s", F.lit(None).cast("string")), source, ["k"], clauses, ["k", "v", "s"])
+                                    ("E", 5.0, "DELISTED"), ("C", 9.0, "SUSPENDED")], "k string, v double, status string")
+    clauses = [Clause("update", "s.status = 'ACTIVE' AND t.v < 5"), Clause("delete", "s.status = 'DELISTED'"),
+               Clause("insert", "s.status = 'ACTIVE'")]
+    out = merge(target, source, ["k"], clauses)
     assert sorted((r.k, r.v) for r in out.collect()) == [("A", 10.0), ("C", 3.0), ("D", 4.0)]
-    dup = source.union(spark.createDataFrame([("A", 11.0, "ACTIVE")], "k string, v double, s string"))
+    dup = source.union(spark.createDataFrame([("A", 10.0, "SUSPENDED")], "k string, v double, status string"))
+    with pytest.raises(MergeConflict):
+        merge(target, dup, ["k"], clauses)
+
+
+def _prices(spark, rows):
+    return spark.createDataFrame(rows, "stock_id string, price double, trading_date date, status string, file_name string")
+
+
+def test_changes_of_a_stopped_write_do_not_count(spark):
+    # Made-up prices for the test.
+    lake = Lakehouse(spark)
+    t = VersionedTable(spark, lake.path("history", "stopped"), ["k", "v"])
+    t.create(spark.createDataFrame([("A", 1)], "k string, v int"))
+    changes = spark.createDataFrame([("A", 2, "f1", "upsert"), ("B", 3, "f2", "upsert"), ("A", 2, "f3", "delete"),
+                                     (None, 9, "f3", "upsert"), ("C", 1, "f4", None)], "k string, v int, f string, a string")
+    (changes.selectExpr("k", "v", "1 AS _weight", "f AS _step").write
+     .parquet(f"{t.root}/changes/left-behind"))
+    t.apply_changes(changes, ["k"], "f", "a")
+    states = [sorted(map(tuple, t.as_of(v).collect()), key=str) for v in range(5)]
+    assert states == [[("A", 1)], [("A", 2)], [("A", 2), ("B", 3)], [("B", 3), (None, 9)], [("B", 3), (None, 9)]]
+    assert [(r.rows_added, r.rows_removed) for r in t.history().collect()] == [(1, 0), (1, 1), (1, 0), (1, 1), (0, 0)]
+
+
+def test_versions_are_found_by_time_in_any_time_zone(spark, monkeypatch):
+    lake = Lakehouse(spark)
+    t = VersionedTable(spark, lake.path("history", "zones"), ["v"])
+    t.create(spark.createDataFrame([(1,)], "v int"))
+    t.insert(spark.createDataFrame([(2,)], "v int"))
+    with monkeypatch.context() as patch:
+        patch.setenv("TZ", "America/New_York")
+        time.tzset()
+        times = [r.committed_at for r in t.history().collect()]
+        assert [t.version_at(at) for at in times] == [0, 1]
+        assert t.version_at(datetime.now(timezone.utc)) == 1
+        with pytest.raises(VersionError):
+            t.version_at(times[0] - timedelta(seconds=1))
+    time.tzset()
+
+
+def test_any_two_differing_rows_for_a_stock_raise(spark):
+    # Made-up prices: one file says that a stock is both active and suspended.
+    day = date(2024, 1, 2)
+    changes = _prices(spark, [("A", 1.0, day, "ACTIVE", "f1"), ("A", 1.0, day, "SUSPENDED", "f1")])
     with pytest.raises(MergeConflict):
-        merge(target.withColumn("s", F.lit(None).cast("string")), dup, ["k"], clauses, ["k", "v", "s"])
+        stocks.build_price_history(spark, changes.limit(0), changes, Lakehouse(spark).path("history", "differing"))
 
 
 def _replay(quotes: pd.DataFrame, changes: pd.DataFrame) -> list[dict]:
