@@ -130,35 +130,37 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``(<id>, print, component_id)`` for each row; ``component_id`` is the least id that links lead to.
+    """``(<id>, text_hash, print, component_id, root)`` for each row; ``component_id`` is the least id that links lead to.
 
-    Rows link when their fingerprints differ in at most ``max_bits`` bits.  Null and empty texts have
+    ``root`` is the least fingerprint of the component, which tells components apart even if ids repeat.  Rows link when their fingerprints differ in at most ``max_bits`` bits.  Null and empty texts have
     fingerprint 0 and link like any others.  Repeated rows stay repeated.  A null id takes part but
     is nobody's component unless all ids of the component are null.
     """
-    rows = stored(docs.select(F.col(id_column).alias("id"), fingerprint(text_bytes(text_column), shingle_words).alias("print")),
-                  "fingerprints")
+    rows = stored(docs.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"),
+                              fingerprint(text_bytes(text_column), shingle_words).alias("print")), "fingerprints")
     first = stored(rows.groupBy("print").agg(F.min("id").alias("first")), "distinct-fingerprints")
     linked = first.join(connected_components(near_links(first.select("print"), max_bits)).withColumnRenamed("node", "print"), "print")
     least = linked.groupBy("root").agg(F.min("first").alias("component_id"))
-    linked = linked.join(least, "root").select("print", "component_id")
-    of_print = stored(first.join(linked, "print", "left").select("print", F.coalesce("component_id", "first").alias("component_id")),
-                      "fingerprint-components")
-    return rows.join(of_print, "print", "left").select(F.col("id").alias(id_column), "print", "component_id")
+    linked = linked.join(least, "root").select("print", "component_id", "root")
+    of_print = stored(first.join(linked, "print", "left").select("print", F.coalesce("component_id", "first").alias("component_id"),
+                                                                 F.coalesce("root", "print").alias("root")), "fingerprint-components")
+    return rows.join(of_print, "print", "left").select(F.col("id").alias(id_column), "text_hash", "print", "component_id", "root")
 
 
 def first_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                   shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` with one row of each group of near duplicates: that of the least id.
 
-    Of several rows with that id, the one with the least hash of its text stays.
+    Of several rows with that id in a group, the one with the least hash of its text stays.  Texts that
+    are no near duplicates all stay, even under one id.
     """
     found = near_duplicates(docs, id_column, text_column, shingle_words, max_bits)
-    firsts = found.where(F.col(id_column).eqNullSafe(F.col("component_id"))).select(F.col("component_id").alias("id")).distinct()
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_column).alias("key"))
-    same_id = Window.partitionBy("key").orderBy(F.xxhash64(F.col(f"row.`{text_column}`")))
-    return (rows.join(firsts, rows.key.eqNullSafe(firsts.id), "left_semi")
-            .withColumn("n", F.row_number().over(same_id)).where("n = 1").select("row.*"))
+    first = F.min(F.struct(F.col(id_column).isNull().alias("no_id"), F.col(id_column).alias("id"), "text_hash")).alias("first")
+    firsts = found.groupBy("root").agg(first).select("first.id", "first.text_hash")
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_column).alias("key"), F.xxhash64(text_column).alias("hash"))
+    same_row = Window.partitionBy("key", "hash").orderBy("hash")
+    return (rows.join(firsts, rows.key.eqNullSafe(firsts.id) & (rows.hash == firsts.text_hash), "left_semi")
+            .withColumn("n", F.row_number().over(same_row)).where("n = 1").select("row.*"))
 
 
 def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

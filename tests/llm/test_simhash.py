@@ -8,7 +8,7 @@ import numpy as np
 import xxhash
 
 from quarry.llm.components import connected_components
-from quarry.llm.simhash import near_duplicates, near_links
+from quarry.llm.simhash import first_of_each, near_duplicates, near_links
 
 
 def plain_fingerprint(text):
@@ -48,6 +48,13 @@ def test_documents(make_docs, prose):
     assert near_duplicates(make_docs([])).count() == 0
 
 
+def test_different_texts_under_one_id_all_stay(make_docs):
+    a, b = (" ".join(f"{name}{i}" for i in range(40)) for name in ("left", "right"))
+    rows = [(1, a), (1, b), (1, b), (2, a), (3, a), (None, b), (None, None), (4, "")]
+    got = first_of_each(make_docs(rows)).collect()
+    assert sorted((r.doc_id, r.text) for r in got) == [(1, a), (1, b), (4, "")]
+
+
 def test_links_connect_all_near_fingerprints(spark):
     rng = np.random.default_rng(3)
     centre = rng.integers(0, 2**63, 4).tolist()
