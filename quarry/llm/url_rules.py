@@ -40,11 +40,11 @@ def matching_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     rules = (rules.select("host", "path", "action", F.concat("host", "path").alias("rule")).where(F.col("rule").isNotNull())
              .withColumn("digest", F.sha2("rule", 256)))
     # Only expressions of a shape that some rule has can match: so many host labels, so long a path.
-    shapes = rules.agg(F.collect_set(F.struct(F.size(F.split("host", r"\.")).alias("labels"), F.length("path").alias("length"))).alias("shapes"))
+    shapes = rules.select(F.size(F.split("host", r"\.")).alias("labels"), F.length("path").alias("length")).distinct().collect()
+    shape = F.array(*(F.struct(F.lit(s.labels).alias("labels"), F.lit(s.length).alias("length")) for s in shapes))
     expressions = (
         urls.select("host", "path").distinct()
-        .join(F.broadcast(shapes))  # one row
-        .select("host", "path", F.split("host", r"\.").alias("parts"), F.explode("shapes").alias("shape"))
+        .select("host", "path", F.split("host", r"\.").alias("parts"), F.explode(shape.cast("array<struct<labels:int,length:int>>")).alias("shape"))
         .where((F.size("parts") >= F.col("shape.labels")) & (F.length("path") >= F.col("shape.length")))
         .select("host", "path", F.sha2(F.concat(
             F.array_join(F.slice("parts", F.size("parts") - F.col("shape.labels") + 1, F.col("shape.labels")), "."),
