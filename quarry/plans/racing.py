@@ -105,35 +105,30 @@ def ingest_qualifying(spark: SparkSession, path: str, output: str, load_time: Co
 
 # ---------------------------------------------------------------- standings
 
-def standings(entries: DataFrame, races: DataFrame, drivers: DataFrame) -> DataFrame:
-    """Per season and driver: total points, wins and rank by points within the season.
-
-    Entries whose race or driver is missing drop out.  The aggregate runs before
-    the rank, so each season's window holds one row per driver, and the rank is
-    computed from per-value counts (see ``group_rank``).
-    """
+def season_totals(entries: DataFrame, races: DataFrame, drivers: DataFrame) -> DataFrame:
+    """Per season and driver: total points and wins.  Entries whose race or driver is missing drop out."""
     joined = (entries.select("raceId", "driverId", "points", "position")
               .join(races.select("raceId", F.col("year").alias("race_year")), "raceId")
               .join(drivers.select("driverId", full_name(F.col("name")).alias("driver_name")), "driverId"))
-    totals = (joined.groupBy("race_year", F.col("driverId").alias("driver_id"))
-              .agg(F.first("driver_name").alias("driver_name"),
-                   F.sum(F.col("points").cast("double")).alias("total_points"),
-                   F.count_if(F.col("position") == 1).alias("wins")))
-    return group_rank(totals, ["race_year"], "total_points", descending=True, name="rank")
-
-
-def racing_standings(spark: SparkSession, source_dir: str) -> DataFrame:
-    return standings(files.source_table(spark, source_dir, "race_entries"),
-                     files.source_table(spark, source_dir, "race_calendar"),
-                     files.source_table(spark, source_dir, "driver_roster"))
+    return (joined.groupBy("race_year", F.col("driverId").alias("driver_id"))
+            .agg(F.first("driver_name").alias("driver_name"),
+                 F.sum(F.col("points").cast("double")).alias("total_points"),
+                 F.count_if(F.col("position") == 1).alias("wins")))
 
 
 def driver_standings(spark: SparkSession, source_dir: str, lake: Lakehouse | None = None) -> DataFrame:
-    """The standings table, stored for the year-to-year joins."""
+    """Drivers' totals with their rank by points within the season, stored for the year-to-year joins.
+
+    The totals are stored first: ranking reads them twice, and so the race entries only once.
+    """
     lake = lake or Lakehouse(spark)
-    table = racing_standings(spark, source_dir).select("race_year", "driver_id", "driver_name", "total_points",
-                                                         "wins", "rank")
-    return lake.replace_table(table, "gold", "driver_standings")
+    totals = lake.replace_table(season_totals(files.source_table(spark, source_dir, "race_entries"),
+                                              files.source_table(spark, source_dir, "race_calendar"),
+                                              files.source_table(spark, source_dir, "driver_roster")),
+                                "silver", "season_totals")
+    table = group_rank(totals, ["race_year"], "total_points", descending=True, name="rank")
+    return lake.replace_table(table.select("race_year", "driver_id", "driver_name", "total_points", "wins", "rank"),
+                              "gold", "driver_standings")
 
 
 _STANDING_FIELDS = ["driver_id", "driver_name", "total_points", "wins", "rank"]
@@ -146,7 +141,7 @@ def _season(st: DataFrame, year: int) -> DataFrame:
 def standings_join(spark: SparkSession, source_dir: str, how: str, first: int = 2018,
                    second: int = 2020) -> DataFrame:
     """Join two seasons' standings on driver name; null names never match."""
-    st = racing_standings(spark, source_dir)
+    st = driver_standings(spark, source_dir)
     a, b = _season(st, first), _season(st, second)
     cond = a[f"driver_name_{first}"] == b[f"driver_name_{second}"]
     joined = a.join(b, cond, how)

@@ -72,7 +72,7 @@ def test_snake_case():
 def test_standings_and_joins_match_duckdb(spark, request, folder):
     path = request.getfixturevalue(folder)
     con = duck(path)
-    assert_same_bag(R.racing_standings(spark, path).select("race_year", "driver_id", "driver_name",
+    assert_same_bag(R.driver_standings(spark, path).select("race_year", "driver_id", "driver_name",
                                                              "total_points", "wins", "rank"),
                     con.execute(R.STANDINGS_SQL).fetchall())
     for how, fn in [("inner", R.standings_join_inner), ("left", R.standings_join_left),
