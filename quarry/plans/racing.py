@@ -41,6 +41,13 @@ def full_name(name: Column) -> Column:
     return F.concat(name.getField("forename"), F.lit(" "), name.getField("surname"))
 
 
+def race_start() -> Column:
+    """The race's ``date`` and start ``time`` as one timestamp; null if the time is null or malformed."""
+    text = F.concat(F.date_format("date", "yyyy-MM-dd"), F.lit(" "), F.col("time"))
+    return F.when(F.col("time").rlike(START_TIME),
+                  F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss"))).cast("timestamp")
+
+
 def _write(df: DataFrame, output: str) -> DataFrame:
     df.write.mode("overwrite").parquet(output)
     return df.sparkSession.read.parquet(output)
@@ -57,11 +64,8 @@ def ingest_circuits(spark: SparkSession, path: str, output: str, load_time: Colu
 def ingest_races(spark: SparkSession, path: str, output: str, load_time: Column | None = None) -> DataFrame:
     """Races CSV: date and start time combined into ``race_timestamp``; bad times give null."""
     df = files.read_csv(spark, path, RACES_SCHEMA, header=True)
-    stamp = F.when(F.col("time").rlike(START_TIME),
-                   F.try_to_timestamp(F.concat(F.date_format("date", "yyyy-MM-dd"), F.lit(" "), F.col("time")),
-                                      F.lit("yyyy-MM-dd HH:mm:ss")))
     out = df.select(F.col("raceId").alias("race_id"), F.col("year").alias("race_year"), "round",
-                    F.col("circuitId").alias("circuit_id"), "name", stamp.cast("timestamp").alias("race_timestamp"),
+                    F.col("circuitId").alias("circuit_id"), "name", race_start().alias("race_timestamp"),
                     load_stamp(load_time).alias("ingestion_date"))
     return _write(out, output)
 
@@ -103,7 +107,27 @@ def ingest_qualifying(spark: SparkSession, path: str, output: str, load_time: Co
     return _write(df.withColumn("ingestion_date", load_stamp(load_time)), output)
 
 
-# ---------------------------------------------------------------- standings
+# ---------------------------------------------------------------- results and standings
+
+def race_results(spark: SparkSession, source_dir: str, lake: Lakehouse | None = None,
+                 load_time: Column | None = None) -> DataFrame:
+    """Every race entry with its race and driver, stored for reports.  Entries whose race or driver is missing drop out."""
+    lake = lake or Lakehouse(spark)
+    races = files.source_table(spark, source_dir, "race_calendar").select(
+        "raceId", F.col("year").alias("race_year"), F.col("name").alias("race_name"), race_start().alias("race_date"),
+        F.col("circuitId").alias("circuit_id"))
+    drivers = files.source_table(spark, source_dir, "driver_roster").select(
+        "driverId", full_name(F.col("name")).alias("driver_name"), F.col("number").alias("driver_number"),
+        F.col("nationality").alias("driver_nationality"))
+    entries = files.source_table(spark, source_dir, "race_entries").select(
+        "raceId", "driverId", F.col("constructorId").alias("constructor_id"), "grid",
+        F.col("fastestLap").alias("fastest_lap"), F.col("time").alias("race_time"), "points", "position")
+    results = entries.join(races, "raceId").join(drivers, "driverId").select(
+        F.col("raceId").alias("race_id"), "race_year", "race_name", "race_date", "circuit_id", "driver_name",
+        "driver_number", "driver_nationality", "constructor_id", "grid", "fastest_lap", "race_time", "points",
+        "position", load_stamp(load_time).alias("created_date"))
+    return lake.replace_table(results, "gold", "race_results")
+
 
 def season_totals(entries: DataFrame, races: DataFrame, drivers: DataFrame) -> DataFrame:
     """Per season and driver: total points and wins.  Entries whose race or driver is missing drop out."""
@@ -277,3 +301,9 @@ SELECT driverId AS driver_id, nationality, name.forename || ' ' || name.surname
 FROM driver_roster ORDER BY nationality, age_rank
 """
 SQUARE_SQL = "SELECT resultId, grid * grid AS grid_squared FROM race_entries"
+RACE_RESULTS_SQL = """
+SELECT e.raceId, c.year, c.name, CASE WHEN regexp_full_match(c.time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+         THEN c.date + CAST(c.time AS TIME) END, c.circuitId, d.name.forename || ' ' || d.name.surname, d.number,
+       d.nationality, e.constructorId, e.grid, e.fastestLap, e.time, e.points, e.position
+FROM race_entries e JOIN race_calendar c USING (raceId) JOIN driver_roster d USING (driverId)
+"""
