@@ -10,7 +10,7 @@ the next run resumes where it left off:
   a FAIL rule with failures stops the run before anything of that batch is
   written, DROP rules filter, and the batch is written under its batch id;
 * current: the clean rows as a stream, applied as SCD type 1 or 2 to the state
-  left by the previous batch (``BatchState``).  Both SCD types are functions of
+  left by the earlier batches (``BucketState``).  Both SCD types are functions of
   the set of change rows, so a replayed or re-read batch cannot change them.
 """
 
@@ -24,12 +24,13 @@ from pyspark.sql import functions as F
 
 from quarry.functions import orders as O
 from quarry.lakehouse import Lakehouse
-from quarry.operators import quality
+from quarry.operators import quality, scd
+from quarry.operators.dedup import newest_per_key
 from quarry.operators.quality import Rule
 from quarry.plans import addresses as A
 from quarry.plans import customers as C
 from quarry.streaming import files as S
-from quarry.streaming.state import BatchState
+from quarry.streaming.state import BucketState
 
 CUSTOMER_FEED_SCHEMA = ("customer_id BIGINT, customer_name STRING, date_of_birth DATE, telephone STRING, "
                         "email STRING, member_since DATE, created_timestamp TIMESTAMP")
@@ -118,30 +119,17 @@ def rule_counts(spark: SparkSession, feed: Feed) -> DataFrame:
 
 def apply(spark: SparkSession, feed: Feed, keys: Sequence[str],
           apply_fn: Callable[[DataFrame, DataFrame | None], DataFrame]) -> DataFrame:
-    """Apply new clean rows to the current-state table, one state folder per batch.
+    """Apply new clean rows to the current-state table; returns the table.
 
-    Only keys named in the batch are recomputed: their earlier rows are taken
-    from the previous state (null-safe key match), merged with the batch, and
-    the untouched rows are carried over unchanged without a shuffle.
+    Each batch rewrites only the buckets that its keys fall into.  All earlier rows of those buckets take part,
+    since applying a key's own row again changes nothing.
     """
     glob = f"{feed.location('silver_clean')}/batch-*"
     source = spark.readStream.schema(spark.read.parquet(glob).schema).parquet(glob)
-    state = BatchState(feed.lake, "silver", feed.name)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        prev = state.previous(batch_id)
-        if prev is None:
-            state.write(apply_fn(batch, None), batch_id)
-            return
-        named = batch.select(*keys).distinct()
-        match = [prev[k].eqNullSafe(named[k]) for k in keys]
-        touched = prev.join(named, match, "left_semi")
-        untouched = prev.join(named, match, "left_anti")
-        updated = apply_fn(batch, touched)
-        state.write(untouched.unionByName(updated.select(*prev.columns)), batch_id)
-
-    S.run_foreach_batch(source, handle, feed.checkpoint("apply"))
-    return state.latest()
+    state = BucketState(feed.lake, "silver", feed.name, keys)
+    S.run_foreach_batch(source, lambda batch, batch_id: state.update(batch, batch_id, apply_fn), feed.checkpoint("apply"))
+    current = state.read()
+    return apply_fn(spark.read.parquet(glob), None) if current is None else current  # None: no clean rows so far
 
 
 # ---------------------------------------------------------------- the three feeds
@@ -151,11 +139,14 @@ def _customer_changes(rows: DataFrame) -> DataFrame:
 
 
 def customers_feed(spark: SparkSession, landing: str, lake: Lakehouse) -> DataFrame:
-    """Customers: JSON files -> bronze -> rules -> SCD type 1 by creation time."""
+    """Customers: JSON files -> bronze -> rules -> SCD type 1 by creation time.
+
+    A customer whose records all lack a creation time keeps one of them.
+    """
     feed = Feed(lake, "customers_feed")
     bronze(spark, feed, landing, "json", CUSTOMER_FEED_SCHEMA)
     clean(spark, feed, C.CUSTOMER_RULES, _customer_changes)
-    current = apply(spark, feed, ["customer_id"], lambda batch, prev: C.apply_customer_changes(batch, prev))
+    current = apply(spark, feed, ["customer_id"], C.newest_customer_changes)
     return current.select(*CUSTOMER_CURRENT_COLUMNS)
 
 
@@ -164,7 +155,7 @@ def addresses_feed(spark: SparkSession, landing: str, lake: Lakehouse) -> DataFr
     feed = Feed(lake, "addresses_feed")
     bronze(spark, feed, landing, "csv", ADDRESS_FEED_SCHEMA, header="true")
     clean(spark, feed, ADDRESS_RULES, lambda df: df.withColumn("file_name", F.col("file_path")))
-    history = apply(spark, feed, A.SCD2_KEYS, lambda batch, prev: A.apply_address_changes(batch, prev))
+    history = apply(spark, feed, A.SCD2_KEYS, A.apply_address_changes)
     return history.select(*A.SCD2_COLUMNS, "__START_AT", "__END_AT")
 
 
@@ -187,6 +178,55 @@ def orders_feed(spark: SparkSession, landing: str, lake: Lakehouse) -> DataFrame
     return clean(spark, feed, ORDER_RULES, _explode_items)
 
 
+ORDER_HISTORY_KEYS = ["order_id", "customer_id"]
+ORDER_HISTORY_COLUMNS = [*ORDER_HISTORY_KEYS, "order_status", "payment_method", "item_count"]
+
+
+def apply_order_changes(changes: DataFrame, target: DataFrame | None = None) -> DataFrame:
+    """SCD type 2 per order and customer by the time of the change; keeps the items as an array.
+
+    Changes without a readable time can't be placed; they stay in the clean table only.
+    """
+    applicable, _ = scd.split_unapplicable(changes, ORDER_HISTORY_KEYS, "order_timestamp")
+    return scd.scd2(applicable, ORDER_HISTORY_KEYS, "order_timestamp", ["order_status", "payment_method", "item_count", "items"],
+                    ORDER_HISTORY_COLUMNS, target)
+
+
+def orders_history_feed(spark: SparkSession, landing: str, lake: Lakehouse) -> DataFrame:
+    """Order changes: JSON files -> bronze -> rules -> full history per order and customer."""
+    feed = Feed(lake, "orders_history_feed")
+    bronze(spark, feed, landing, "text", "value STRING",
+           lambda lines: O.parse_order_lines(lines, ("file_path", "ingestion_date"), repair=False))
+    count = F.when(F.col("items").isNotNull(), F.size("items").cast("bigint"))
+    clean(spark, feed, ORDER_RULES, lambda orders: orders.select(
+        *ORDER_HISTORY_KEYS, "order_status", "payment_method", count.alias("item_count"), "items",
+        F.expr("try_cast(transaction_timestamp AS TIMESTAMP)").alias("order_timestamp")))
+    history = apply(spark, feed, ORDER_HISTORY_KEYS, apply_order_changes)
+    return history.select(*ORDER_HISTORY_COLUMNS, "__START_AT", "__END_AT")
+
+
+def category_sales_stream(spark: SparkSession, landing: str, lake: Lakehouse) -> DataFrame:
+    """Items and amount sold per day and category, kept current while order text files arrive.
+
+    The running sums are the stream's own state, without a watermark, so that a line changes its day's row
+    however late it comes.  Each batch writes only the rows it changed, under its batch id; the newest row of a
+    day and category is the current one.
+    """
+    feed = Feed(lake, "category_sales")
+    items = O.flatten_items(O.parse_order_lines(S.file_stream(spark, landing, "text", "value STRING")))
+    day = F.expr("CAST(try_cast(transaction_timestamp AS TIMESTAMP) AS DATE)")
+    sales = items.groupBy(day.alias("sales_date"), "category").agg(
+        F.sum("quantity").alias("items_sold"), F.sum(F.col("quantity") * F.col("price")).alias("sales_amount"))
+    changes = feed.location("gold")
+
+    def write_changed(rows: DataFrame, batch_id: int) -> None:
+        rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{changes}/batch-{batch_id:012d}")
+
+    S.run_foreach_batch(sales, write_changed, feed.checkpoint("gold"), output_mode="update")
+    return newest_per_key(spark.read.parquet(f"{changes}/batch-*"), ["sales_date", "category"], ["batch_id"],
+                          ["items_sold", "sales_amount"]).drop("batch_id")
+
+
 def customer_summary(customers: DataFrame, history: DataFrame, items: DataFrame) -> DataFrame:
     """Per customer at the open shipping address: distinct orders, items and amount."""
     open_shipping = history.where(F.col("__END_AT").isNull() & (F.col("address_type") == "shipping"))
@@ -222,25 +262,25 @@ def monthly_summary_stream(spark: SparkSession, landing: str, lake: Lakehouse) -
     """The monthly per-customer order summary maintained from order text files as a stream.
 
     Distinct counts cannot be kept by a streaming aggregate, so each batch adds
-    its per-(month, customer, order) partial sums to a batch-keyed state, and
+    its per-(month, customer, order) partial sums to keyed state, and
     the summary table is rewritten whole from that state after every batch
     (complete output).  The state holds one row per order, not per line.
     """
     feed = Feed(lake, "orders_monthly")
     source = S.file_stream(spark, landing, "text", "value STRING")
-    state = BatchState(lake, "silver", "order_month_partials")
+    keys = ["order_month", "customer_id", "order_id"]
+    state = BucketState(lake, "silver", "order_month_partials", keys)
     month = F.date_format(F.expr("try_cast(transaction_timestamp AS TIMESTAMP)"), "yyyy-MM")
 
+    def add(partial: DataFrame, earlier: DataFrame | None) -> DataFrame:
+        rows = partial if earlier is None else partial.unionByName(earlier)
+        return rows.groupBy(*keys).agg(F.sum("items").alias("items"), F.sum("amount").alias("amount"))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        items = O.flatten_items(O.parse_order_lines(batch))
-        partial = (items.groupBy(month.alias("order_month"), "customer_id", "order_id")
-                   .agg(F.sum("quantity").alias("items"), F.sum(F.col("quantity") * F.col("price")).alias("amount")))
-        prev = state.previous(batch_id)
-        if prev is not None:
-            partial = partial.unionByName(prev).groupBy("order_month", "customer_id", "order_id").agg(
-                F.sum("items").alias("items"), F.sum("amount").alias("amount"))
-        merged = state.write(partial, batch_id)
-        summary = merged.groupBy("order_month", "customer_id").agg(
+        items = O.flatten_items(O.parse_order_lines(batch)).select(
+            month.alias("order_month"), "customer_id", "order_id", F.col("quantity").alias("items"),
+            (F.col("quantity") * F.col("price")).alias("amount"))
+        summary = state.update(add(items, None), batch_id, add).groupBy("order_month", "customer_id").agg(
             F.count("order_id").alias("total_orders"), F.sum("items").cast("bigint").alias("total_item_bought"),
             F.sum("amount").cast("bigint").alias("total_amount_spent"))
         lake.replace_table(summary, "gold", "order_summary_monthly_stream")

@@ -1,52 +1,65 @@
-"""Batch-keyed state folders for ``foreachBatch`` sinks.
+"""Keyed state for ``foreachBatch`` sinks, of which each batch rewrites only the buckets that it touches.
 
-``foreachBatch`` is at-least-once: after a failure a batch is replayed with the
-same id and input.  Each batch writes its complete output to a folder named by
-its batch id, overwriting a replay's earlier attempt, and reads the state left
-by the newest earlier batch.  The published table is repointed at the newest
-folder, so a replay gives the same result as a single run.
+Rows are spread over buckets by a hash of their key.  A batch reads the newest copy of the buckets its keys
+fall into, merges its rows with them, and writes those buckets into a folder named by the batch id.  The
+current state is the newest copy of every bucket.
+
+``foreachBatch`` is at-least-once: after a failure a batch is replayed with the same id and input.  The replay
+reads only copies of earlier batches and overwrites its own folder, so it gives the same result as a single run.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.lakehouse import Lakehouse
 
+BUCKET = "_bucket"
+
+
+class BucketState:
+    """State of a stream under ``lake``.  One task writes a bucket, so ``buckets`` should grow with the state.
 
-class BatchState:
-    def __init__(self, lake: Lakehouse, layer: str, name: str):
-        self.lake = lake
+    The number must stay the same as long as the state lives.
+    """
+
+    def __init__(self, lake: Lakehouse, layer: str, name: str, keys: Sequence[str], buckets: int = 64):
         self.spark: SparkSession = lake.spark
-        self.layer = layer
-        self.name = name
         self.root = lake.path(layer, name, "batches")
+        self.bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
 
-    def _folder(self, batch_id: int) -> str:
-        return f"{self.root}/batch-{batch_id:012d}"
-
-    def _batches(self) -> list[int]:
+    def folders(self, before: int | None = None) -> dict[int, str]:
+        """The folder with the newest copy of each bucket, of complete batches earlier than ``before``."""
         jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(path):
-            return []
-        ids = []
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            if name.startswith("batch-") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                ids.append(int(name[len("batch-"):]))
-        return sorted(ids)
-
-    def previous(self, batch_id: int) -> DataFrame | None:
-        earlier = [b for b in self._batches() if b < batch_id]
-        return self.spark.read.parquet(self._folder(earlier[-1])) if earlier else None
-
-    def latest(self) -> DataFrame | None:
-        batches = self._batches()
-        return self.spark.read.parquet(self._folder(batches[-1])) if batches else None
-
-    def write(self, df: DataFrame, batch_id: int) -> DataFrame:
-        folder = self._folder(batch_id)
-        df.write.mode("overwrite").parquet(folder)
-        return self.lake.publish(self.layer, self.name, folder)
+        root = jvm.org.apache.hadoop.fs.Path(self.root)
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        newest: dict[int, str] = {}
+        if not fs.exists(root):
+            return newest
+        for batch in sorted(status.getPath().getName() for status in fs.listStatus(root)):
+            names = [status.getPath().getName() for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(root, batch))]
+            if "_SUCCESS" in names and (before is None or int(batch.removeprefix("batch-")) < before):
+                newest |= {int(name.removeprefix(f"{BUCKET}=")): f"{self.root}/{batch}/{name}"
+                           for name in names if name.startswith(BUCKET)}
+        return newest
+
+    def read(self, before: int | None = None, only: Collection[int] | None = None) -> DataFrame | None:
+        """The state, or some of its buckets; None where nothing was written yet."""
+        paths = [path for bucket, path in self.folders(before).items() if only is None or bucket in only]
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def update(self, batch: DataFrame, batch_id: int, merge: Callable[[DataFrame, DataFrame | None], DataFrame]) -> DataFrame:
+        """Replace the buckets of the batch's keys by ``merge(batch, their earlier rows)``; returns the whole state."""
+        batch = batch.persist()
+        try:
+            touched = {row[0] for row in batch.select(self.bucket).distinct().collect()}  # at most one row a bucket
+            merged = merge(batch, self.read(batch_id, touched))
+            (merged.withColumn(BUCKET, self.bucket).repartition(BUCKET).write.partitionBy(BUCKET).mode("overwrite")
+             .parquet(f"{self.root}/batch-{batch_id:012d}"))
+        finally:
+            batch.unpersist()
+        state = self.read()
+        return merged.where("false") if state is None else state
