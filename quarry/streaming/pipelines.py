@@ -178,6 +178,30 @@ def orders_feed(spark: SparkSession, landing: str, lake: Lakehouse) -> DataFrame
     return clean(spark, feed, ORDER_RULES, _explode_items)
 
 
+def change_feed_refresh(spark: SparkSession, customer_files: str, address_files: str, order_files: str,
+                        lake: Lakehouse) -> tuple[DataFrame, DataFrame]:
+    """Run the three feeds over what has landed, then replace the customer summary.
+
+    Returns the row count of every table, and the summary.  A run after a stop takes up where it ended.
+    """
+    customers = customers_feed(spark, customer_files, lake)
+    history = addresses_feed(spark, address_files, lake)
+    items = orders_feed(spark, order_files, lake)
+    summary = lake.replace_table(customer_summary(customers, history, items), "gold", "customer_order_summary")
+
+    def cleaned(name: str) -> DataFrame:
+        return spark.read.parquet(f"{Feed(lake, name).location('silver_clean')}/batch-*")
+
+    written = {
+        "bronze.customers_feed": lake.table("bronze", "customers_feed"),
+        "silver.customers_feed_clean": cleaned("customers_feed"), "silver.customers_feed": customers,
+        "bronze.addresses_feed": lake.table("bronze", "addresses_feed"),
+        "silver.addresses_feed_clean": cleaned("addresses_feed"), "silver.addresses_feed": history,
+        "bronze.orders_feed": lake.table("bronze", "orders_feed"), "silver.orders_feed_clean": items,
+        "gold.customer_order_summary": summary}
+    return spark.createDataFrame([(name, df.count()) for name, df in written.items()], "table_name string, rows bigint"), summary
+
+
 ORDER_HISTORY_KEYS = ["order_id", "customer_id"]
 ORDER_HISTORY_COLUMNS = [*ORDER_HISTORY_KEYS, "order_status", "payment_method", "item_count"]
 
