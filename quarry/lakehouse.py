@@ -2,8 +2,9 @@
 
 A replaced table is first written in full to a fresh folder and only then
 published in the catalog, so a job may replace a table it reads, and readers
-never see a half-written table.  Plain Parquet gives no multi-writer isolation:
-one writer per table is assumed.
+never see a half-written table.  While a table is published anew, its name is
+missing for a moment.  Plain Parquet gives no multi-writer isolation: one
+writer per table is assumed.
 """
 
 from __future__ import annotations
@@ -40,12 +41,10 @@ class Lakehouse:
         return self.spark.table(f"{layer}.{name}")
 
     def replace_table(self, df: DataFrame, layer: str, name: str,
-                      partition_by: list[str] | None = None, max_records_per_file: int | None = None) -> DataFrame:
+                      partition_by: list[str] | None = None, options: dict | None = None) -> DataFrame:
         """Replace rows and schema of ``layer.name``: write a new folder, then publish it."""
         location = self.fresh_path(layer, name)
-        writer = df.write.mode("errorifexists")
-        if max_records_per_file:
-            writer = writer.option("maxRecordsPerFile", max_records_per_file)
+        writer = df.write.mode("errorifexists").options(**(options or {}))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(location)

@@ -18,10 +18,8 @@ _BUCKET_BITS = 8  # 256 quantile buckets per clustering column
 
 
 def table_bytes(spark: SparkSession, table: str) -> int:
-    """Bytes on disk of a table's data files (from file metadata; no data is read)."""
-    row = (spark.table(table).select(F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_size").alias("s"))
-           .distinct().agg(F.sum("s")).first())
-    return int(row[0] or 0)
+    """Bytes on disk of a table's data files, from Spark's file listing; no data is read."""
+    return int(str(spark.table(table)._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def file_stats(df: DataFrame) -> DataFrame:
@@ -74,7 +72,7 @@ def cluster(spark: SparkSession, table: str, columns: Sequence[str], new_locatio
 
     Each column is cut into quantile buckets (approximate quantiles: a few
     hundred numbers reach the driver), the bucket bits are interleaved, and the
-    rows are range-partitioned on that value and sorted within each file.  With
+    rows are range-partitioned on that value, then the columns, and sorted within each file.  With
     one column this is a plain range sort.
     """
     df = spark.table(table)
@@ -87,6 +85,6 @@ def cluster(spark: SparkSession, table: str, columns: Sequence[str], new_locatio
     else:
         z = z_value([_bucket(c, s) for c, s in zip(columns, splits)])
         keyed = df.withColumn("__z", z)
-        ordered = keyed.repartitionByRange(n_files, "__z").sortWithinPartitions("__z", *columns).drop("__z")
+        ordered = keyed.repartitionByRange(n_files, "__z", *columns).sortWithinPartitions("__z", *columns).drop("__z")
     ordered.write.mode("errorifexists").parquet(new_location)
     return _publish(spark, table, new_location)

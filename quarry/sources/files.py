@@ -43,25 +43,11 @@ def read_json(spark: SparkSession, path: str, schema: Schema = None, multiline:
     return reader.json(path)
 
 
-def read_text(spark: SparkSession, path: str) -> DataFrame:
-    """One ``value`` row per line; malformed content is kept as it is."""
-    return spark.read.text(path)
-
-
 def read_binary(spark: SparkSession, path: str) -> DataFrame:
     """One row per file: ``path, modificationTime, length, content``; bytes are not decoded."""
     return spark.read.format("binaryFile").load(path)
 
 
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
-def read_files(spark: SparkSession, path: str, format: str, **options) -> DataFrame:
-    """Scan files with the format and options given as arguments."""
-    return spark.read.format(format).options(**options).load(path)
-
-
 def with_source_file(df: DataFrame, column: str = "file_path") -> DataFrame:
     """Attach the base name of the file each row was read from, taken at the scan."""
     return df.withColumn(column, F.col("_metadata.file_name"))
