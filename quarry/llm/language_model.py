@@ -65,8 +65,12 @@ def corpus_counts(texts: DataFrame, order: int = ORDER) -> DataFrame:
 
 
 def _least_count(counts: DataFrame, most: int) -> int:
-    """The smallest count such that at most ``most`` rows have it or more."""
-    rows = counts.groupBy(F.least("n", F.lit(10_000)).alias("n")).count().orderBy(F.desc("n")).collect()
+    """A count such that at most ``most`` rows have it or more, as small as can be.
+
+    Counts are told apart by their first 12 binary digits, so there are few groups however high they go.
+    """
+    step = F.expr("shiftleft(1L, greatest(length(bin(n)) - 12, 0))")
+    rows = counts.groupBy((F.col("n") - F.col("n") % step).alias("n")).count().orderBy(F.desc("n")).collect()
     total, least = 0, 1 << 62
     for n, of_count in rows:
         total += of_count

@@ -39,6 +39,11 @@ def test_pruned_model_still_beats_equal_chances(make_docs, prose, monkeypatch):
     assert -model.score([text])[0] < 0.6 * len(text) * math.log10(256)
 
 
+def test_very_high_counts_leave_a_model(spark):
+    grams = spark.range(400).selectExpr("shiftleft(id + 1, 8) + 97 AS gram", "20000 + 50 * id AS n")
+    assert 90 <= len(lm.ppm_model(grams, max_grams=100).levels[-1].grams) <= 100
+
+
 def test_no_training_rows(make_docs):
     got = lm.score_texts(make_docs([(1, "ab")]), make_docs([])).first()
     assert got.score == pytest.approx(-3 * math.log10(256)) and got.n_known == 0
