@@ -1,7 +1,8 @@
 """Score documents with a byte PPM model and a word-frequency baseline, both trained on the corpus.
 
 One pass over the training texts counts byte contexts and words.  Scoring is a second pass: it holds
-the PPM model and the most frequent words in memory, and looks up the other words with a join.
+the most frequent contexts and words in memory.  Other words are looked up with a join, and bytes after
+other contexts in the table of all counts, dealt out by context.  What is in memory changes the speed, not the scores.
 """
 
 from __future__ import annotations
@@ -12,23 +13,29 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.common import id_remainder, stored, text_bytes
-from quarry.llm.ppm import PpmModel, count_grams, summed
+from quarry.llm.ppm import Level, PpmModel, count_grams, summed
 from quarry.sources.files import source_table
 
 ORDER = 5
-#: Longest contexts kept in the model, and words kept in memory: the most frequent ones, about 60 bytes each.
+#: Runs of ``ORDER + 1`` bytes and words kept in memory: those with the most frequent contexts, and the most frequent words.
 MAX_GRAMS = 1 << 20
 MAX_COMMON_WORDS = 100_000
 #: Words and contexts that a task counts before it passes them on.
 TASK_WORDS = 250_000
 TASK_GRAMS = 1_000_000
+#: Contexts up to this length are always in memory whole: UTF-8 has few runs of three bytes.
+SHORT = 2
+ENDING = (1 << 8 * (SHORT + 1)) - 1
+#: The table of all counts is dealt into groups by the last ``SHORT + 1`` bytes of the context; a task holds one at a time.
+LEAST_GROUPS = 2048
+GROUP_GRAMS = 1 << 18
 
 COUNTS = "word binary, gram bigint, n bigint"
-SCORED = "struct<n_tokens:bigint,n_common:bigint,base:double,score:double,rare:array<struct<word:binary,n:int>>>"
+SCORED = "struct<n_tokens:bigint,n_common:bigint,base:double,score:double,rare:array<struct<word:binary,n:int>>,unknown:binary>"
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -64,13 +71,13 @@ def corpus_counts(texts: DataFrame, order: int = ORDER) -> DataFrame:
     return texts.select("content").mapInArrow(count, COUNTS).groupBy("word", "gram").agg(F.sum("n").alias("n"))
 
 
-def _least_count(counts: DataFrame, most: int) -> int:
-    """A count such that at most ``most`` rows have it or more, as small as can be.
+def _least_count(counts: DataFrame, most: int, size: str = "1") -> int:
+    """A count such that rows of at most ``most`` in total ``size`` have it or more, as small as can be.
 
     Counts are told apart by their first 12 binary digits, so there are few groups however high they go.
     """
     step = F.expr("shiftleft(1L, greatest(length(bin(n)) - 12, 0))")
-    rows = counts.groupBy((F.col("n") - F.col("n") % step).alias("n")).count().orderBy(F.desc("n")).collect()
+    rows = counts.groupBy((F.col("n") - F.col("n") % step).alias("n")).agg(F.sum(F.expr(size))).orderBy(F.desc("n")).collect()
     total, least = 0, 1 << 62
     for n, of_count in rows:
         total += of_count
@@ -80,17 +87,85 @@ def _least_count(counts: DataFrame, most: int) -> int:
     return least
 
 
+def _context() -> Column:
+    return F.shiftright("gram", 8)
+
+
 def ppm_model(grams: DataFrame, order: int = ORDER, max_grams: int = MAX_GRAMS) -> PpmModel:
-    """The model of at most ``max_grams`` longest contexts from ``grams(gram, n)``; shorter ones keep their full counts."""
-    least = _least_count(grams, max_grams)
+    """The model of the most frequent contexts in ``grams(gram, n)``, with at most ``max_grams`` of the longest grams.
+
+    A context is in it with all bytes that followed it, or not at all.  As its shorter contexts are at least as
+    frequent, the model gives the same chances after it as one of all contexts would.
+    """
+    least = _least_count(grams.groupBy(_context()).agg(F.sum("n").alias("n"), F.count("*").alias("kinds")), max_grams, "kinds")
     levels = []
     for k in range(order + 1):
         low = grams.select(F.col("gram").bitwiseAND((1 << 8 * (k + 1)) - 1).alias("gram"), "n").groupBy("gram").agg(F.sum("n").alias("n"))
-        found = low.where(F.col("n") >= least).toArrow()
+        if k > SHORT:  # at most 256 rows share a context
+            low = low.withColumn("of_context", F.sum("n").over(Window.partitionBy(_context()))).where(F.col("of_context") >= least)
+        found = low.select("gram", "n").toArrow()
         levels.append((found["gram"].to_numpy().view(np.uint64), found["n"].to_numpy()))
     return PpmModel(*levels[-1], order, levels)
 
 
+def _group_of(ending: np.ndarray | Column, n_groups: int) -> np.ndarray | Column:
+    """Group of each context, from its last ``SHORT + 1`` bytes as a number: the same in numpy and in Spark."""
+    return ending * 2654435761 % 4294967291 % n_groups
+
+
+def looked_up(unknown: DataFrame, grams: DataFrame, n_grams: int, short: list[Level], order: int = ORDER) -> DataFrame:
+    """``(number, score)``: log10 probability of the grams in ``unknown(number, unknown)`` under a model of all ``grams(gram, n)``.
+
+    A group has all longer contexts that end in the same bytes, so its own model is exact for them.
+    ``short`` are the levels of the contexts up to ``SHORT`` bytes.  A number can come several times.
+    """
+    n_groups = max(LEAST_GROUPS, n_grams // GROUP_GRAMS)
+    shared = unknown.sparkSession.sparkContext.broadcast(short)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers, parts = batch["number"].to_numpy(), [np.frombuffer(b, np.int64) for b in batch["unknown"].to_pylist()]
+            numbers, found = np.repeat(numbers, [len(p) for p in parts]), np.concatenate([np.zeros(0, np.int64), *parts])
+            for start in range(0, len(found), TASK_GRAMS):
+                own, of = found[start:start + TASK_GRAMS], numbers[start:start + TASK_GRAMS]
+                groups = _group_of(own >> 8 & ENDING, n_groups)
+                by = np.argsort(groups, kind="stable")
+                own, of, groups = own[by], of[by], groups[by]
+                cuts = np.flatnonzero(np.r_[True, groups[1:] != groups[:-1], True])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(groups[cuts[:-1]]), pa.array([own[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
+                     pa.array([of[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())], ["part", "wanted", "numbers"])
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        none = (np.zeros(0, np.int64), np.zeros(0))
+        part, counts, model, sums = None, [], None, none
+        for batch in batches:
+            parts, wanted = batch["part"].to_numpy(), batch["wanted"].is_valid().to_numpy(zero_copy_only=False)
+            cuts = np.flatnonzero(np.r_[True, (parts[1:] != parts[:-1]) | (wanted[1:] != wanted[:-1]), True]) if len(parts) else []
+            for a, b in zip(cuts, cuts[1:]):
+                rows = batch.slice(a, b - a)
+                if parts[a] != part:
+                    part, counts, model = parts[a], [(np.zeros(0, np.int64),) * 2], None
+                if not wanted[a]:  # a group's counts come before what is wanted of it
+                    counts.append((rows["gram"].to_numpy(), rows["n"].to_numpy()))
+                    continue
+                if model is None:
+                    own, n = (np.concatenate(x) for x in zip(*counts))
+                    model, counts = PpmModel(own.view(np.uint64), n, order, ready=shared.value), []
+                for own, of in zip(rows["wanted"].to_pylist(), rows["numbers"].to_pylist()):
+                    values = model.log10_of(np.frombuffer(own, np.uint64))
+                    sums = tuple(np.concatenate(x) for x in zip(sums, summed(np.frombuffer(of, np.int64), values)))
+                    if len(sums[0]) > TASK_GRAMS:
+                        yield pa.RecordBatch.from_arrays([pa.array(x) for x in summed(*sums)], ["number", "score"])
+                        sums = none
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in summed(*sums)], ["number", "score"])
+
+    wanted = unknown.select("number", "unknown").where(F.length("unknown") > 0).mapInArrow(deal, "part bigint, wanted binary, numbers binary")
+    counts = grams.select(_group_of(_context().bitwiseAND(ENDING), n_groups).alias("part"), "gram", "n")
+    return (counts.unionByName(wanted, allowMissingColumns=True).repartition("part").sortWithinPartitions("part", F.col("wanted").isNotNull())
+            .mapInArrow(look_up, "number bigint, score double"))
+
+
 def score_texts(docs: DataFrame, training: DataFrame, text_column: str = "text", order: int = ORDER) -> DataFrame:
     """``(row, n_tokens, n_known, train_tokens, base_score, score)`` for each row of ``docs``.
 
@@ -108,7 +183,10 @@ def score_texts(docs: DataFrame, training: DataFrame, text_column: str = "text",
     divisor = math.log10(n_train + 0.1 * (n_distinct + (n_texts > 0) + 1))
     frequent = _least_count(words, MAX_COMMON_WORDS)
     common = {bytes(w): n for w, n in words.where(F.col("n") >= frequent).collect()}
-    shared = spark.sparkContext.broadcast((ppm_model(counts.where("gram IS NOT NULL").select("gram", "n"), order), common))
+    grams = counts.where("gram IS NOT NULL").select("gram", "n")
+    ppm, n_grams = ppm_model(grams, order, MAX_GRAMS), grams.count()
+    whole = len(ppm.levels[-1].grams) == n_grams  # then a context that is not in memory is in no training text
+    shared = spark.sparkContext.broadcast((ppm, common))
     end = math.log10(n_texts + 0.1) - divisor
 
     @F.arrow_udf(SCORED)
@@ -123,19 +201,26 @@ def score_texts(docs: DataFrame, training: DataFrame, text_column: str = "text",
             n_common.append(len(known) + (n_texts > 0))
             base.append(float(np.log10(np.array(known) + 0.1).sum()) - len(known) * divisor + end)
             rare.append([{"word": w, "n": n} for w, n in Counter(w for w in found if w not in common).items()] if len(known) < len(found) else [])
+        scores, unknown = (model.score(contents), [b""] * len(contents)) if whole else model.score_known(contents)
         return pa.StructArray.from_arrays(
-            [pa.array(n_tokens, pa.int64()), pa.array(n_common, pa.int64()), pa.array(base, pa.float64()), pa.array(model.score(contents)),
-             pa.array(rare, pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int32())])))], ["n_tokens", "n_common", "base", "score", "rare"])
+            [pa.array(n_tokens, pa.int64()), pa.array(n_common, pa.int64()), pa.array(base, pa.float64()), pa.array(scores),
+             pa.array(rare, pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int32())]))), pa.array(unknown, pa.binary())],
+            ["n_tokens", "n_common", "base", "score", "rare", "unknown"])
 
     scored = stored(docs.select(F.struct(*(c for c in docs.columns if c != text_column)).alias("row"), score(text_bytes(text_column)).alias("s"))
                     .select(F.monotonically_increasing_id().alias("number"), "row", "s.*"), "scored-texts")
     rare = scored.select("number", F.explode("rare").alias("r")).select("number", "r.word", F.col("r.n").alias("times"))
-    rare = (rare.join(words.where(F.col("n") < frequent), "word", "left")
-            .groupBy("number").agg(F.sum(F.col("times") * (F.log10(F.coalesce("n", F.lit(0)) + 0.1) - divisor)).alias("rare_base"),
-                                   F.sum(F.when(F.col("n") > 0, F.col("times"))).alias("n_rare")))
-    return scored.join(rare, "number", "left").select(
+    rest = (rare.join(words.where(F.col("n") < frequent), "word", "left")
+            .select("number", (F.col("times") * (F.log10(F.coalesce("n", F.lit(0)) + 0.1) - divisor)).alias("rare_base"),
+                    F.when(F.col("n") > 0, F.col("times")).alias("n_rare"), F.lit(0.0).alias("rest")))
+    if not whole:
+        found = looked_up(scored, grams, n_grams, ppm.levels[:SHORT + 1], order)
+        rest = rest.unionByName(found.withColumnRenamed("score", "rest"), allowMissingColumns=True)
+    rest = rest.groupBy("number").agg(*(F.sum(c).alias(c) for c in ("rare_base", "n_rare", "rest")))
+    return scored.join(rest, "number", "left").select(
         "row", "n_tokens", (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"), F.lit(n_train).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("rare_base", F.lit(0.0))).alias("base_score"), "score")
+        (F.col("base") + F.coalesce("rare_base", F.lit(0.0))).alias("base_score"),
+        (F.col("score") + F.coalesce("rest", F.lit(0.0))).alias("score"))
 
 
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -96,11 +96,15 @@ class Level:
 
 
 class PpmModel:
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int, lower: list[tuple[np.ndarray, np.ndarray]] | None = None):
-        """``grams`` of ``order + 1`` bytes with counts; ``lower[k]`` gives those of ``k + 1`` bytes if some long ones are left out."""
-        self.order, self.levels = order, []
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int, lower: list[tuple[np.ndarray, np.ndarray]] | None = None,
+                 ready: list[Level] | None = None):
+        """``grams`` of ``order + 1`` bytes with counts; ``lower[k]`` gives those of ``k + 1`` bytes if some long ones are left out.
+
+        ``ready`` are the levels of the shortest contexts, if another model has them already.
+        """
+        self.order, self.levels = order, list(ready or [])
         with np.errstate(divide="ignore"):
-            for k in range(order + 1):
+            for k in range(len(self.levels), order + 1):
                 own = (grams, counts) if k == order else lower[k] if lower else (_low(grams, k + 1), counts)
                 self.levels.append(self._level(k, *summed(own[0].astype(np.uint64), own[1].astype(np.int64))))
         self._hash_longest()
@@ -141,8 +145,8 @@ class PpmModel:
     def _slot(self, grams: np.ndarray) -> np.ndarray:
         return ((grams * SPREAD) >> self.shift).astype(np.int64)
 
-    def log10_of(self, grams: np.ndarray) -> np.ndarray:
-        """log10 probability of each gram's last byte after the others."""
+    def log10_of(self, grams: np.ndarray, known_only: bool = False) -> np.ndarray:
+        """log10 probability of each gram's last byte after the others; with ``known_only``, NaN where the longest context is unknown."""
         at = self._slot(grams)
         hit = self.keys[at] == grams
         out = np.where(hit, self.values[at], np.float32(0)).astype(np.float64)
@@ -160,7 +164,10 @@ class PpmModel:
         missed = np.flatnonzero(~hit)
         if len(missed):
             distinct, back = np.unique(grams[missed], return_inverse=True)
-            out[missed] = self._by_escapes(distinct)[back]
+            values = self._by_escapes(distinct)
+            if known_only:
+                values[_find(self.levels[-1].contexts, distinct >> np.uint64(8)) < 0] = np.nan
+            out[missed] = values[back]
         return out
 
     def _by_escapes(self, grams: np.ndarray) -> np.ndarray:
@@ -190,3 +197,15 @@ class PpmModel:
         for grams, of in chunks(texts, self.order):
             total += np.bincount(of, self.log10_of(grams), len(texts))
         return total
+
+    def score_known(self, texts: list[bytes]) -> tuple[np.ndarray, list[bytes]]:
+        """The part of each text's score that follows known longest contexts, and the other grams as 8 bytes each."""
+        total, unknown = np.zeros(len(texts)), [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+        for grams, of in chunks(texts, self.order):
+            values = self.log10_of(grams, known_only=True)
+            left = np.isnan(values)
+            total += np.bincount(of, np.where(left, 0, values), len(texts))
+            unknown.append((grams[left], of[left]))
+        grams, of = (np.concatenate(x) for x in zip(*unknown))
+        cuts = np.searchsorted(of, np.arange(len(texts) + 1))
+        return total, [grams[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]

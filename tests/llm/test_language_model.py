@@ -11,8 +11,10 @@ import quarry.llm.language_model as lm
 from quarry.llm.ppm import PpmModel, count_grams
 
 
-def test_scores(make_docs, prose, monkeypatch):
+@pytest.mark.parametrize("max_grams", [lm.MAX_GRAMS, 300, 0])
+def test_scores(make_docs, prose, monkeypatch, max_grams):
     monkeypatch.setattr(lm, "MAX_COMMON_WORDS", 50)  # most words take the join
+    monkeypatch.setattr(lm, "MAX_GRAMS", max_grams)  # of few, most contexts are looked up
     training = [(i, prose(60, i)) for i in range(80)] + [(500, None), (501, "ÉÉ Éé"), (501, "ÉÉ Éé")]
     tests = [(1, None), (2, ""), (3, prose(40, 999)), (4, "zzqq " * 3 + "ZZQQ"), (None, training[3][1]), (6, "Éé"), (6, "Éé"), (7, "w" * 100_000)]
     docs = make_docs([(*t, -1.0) for t in tests], "doc_id long, text string, score double")
