@@ -2,13 +2,14 @@
 
 A classifier trained on a table of labels gives each document a probability for every domain.
 Documents then get a rate, the expected number of times that they are used, such that the expected
-tokens of each domain match the target.  Of all rates from 0 to ``MAX_RATE`` that do so, those near 1 are
-wanted: a least-squares problem, solved by projected gradient steps.  A step needs only the
-domains' current token sums, which Spark adds up over all documents.
+tokens of each domain match the target.  Of all rates from 0 up that do so, those near 1 are
+wanted: a least-squares problem.  Its solution is a single projected gradient step from rates of 1, and
+finding that step needs only sums over all documents, which Spark adds up.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,8 +25,10 @@ MAX_TRAINING_DOCUMENTS = 6000
 PAIR_BINS = 512
 #: How much a rate's distance from 1 counts against the distance from the targets.
 PULL_TO_ONE = 1e-3
-#: No document is used more often than this; a domain with too little text then stays below its share.
-MAX_RATE = 4.0
+#: No bound on how often a document is used.  With one, a domain with too little text stays below its share.
+MAX_RATE = float("inf")
+#: The same while solving for the targets: so little that they are met.
+HOLD = 1e-6
 TOLERANCE = 1e-3
 MAX_STEPS = 60
 
@@ -101,48 +104,77 @@ def posteriors(text: Column, model: DomainModel) -> Column:
     return predict(text)
 
 
-def _rates(posterior: np.ndarray, steps: list[np.ndarray]) -> np.ndarray:
+def _rates(posterior: np.ndarray, steps: list[np.ndarray], max_rate: float = MAX_RATE) -> np.ndarray:
     """A document's rate after the gradient steps so far; it depends on nothing else of the others."""
     rate = np.ones(len(posterior))
     for pull in steps:
-        rate = np.clip(rate - (posterior @ pull + PULL_TO_ONE * (rate - 1)) / (1 + PULL_TO_ONE), 0, MAX_RATE)
+        rate = np.clip(rate - (posterior @ pull + PULL_TO_ONE * (rate - 1)) / (1 + PULL_TO_ONE), 0, max_rate)
     return rate
 
 
-def rate(posterior: Column, steps: list[np.ndarray]) -> Column:
+def rate(posterior: Column, steps: list[np.ndarray], max_rate: float = MAX_RATE) -> Column:
     @F.arrow_udf("double")
     def rates(values: pa.Array) -> pa.Array:
-        return pa.array(_rates(values.flatten().to_numpy().reshape(len(values), -1), steps))
+        return pa.array(_rates(values.flatten().to_numpy().reshape(len(values), -1), steps, max_rate))
     return rates(posterior)
 
 
-def fit_rates(sized: DataFrame, shares: list[float]) -> list[np.ndarray]:
-    """Gradient steps that bring the domains' shares of ``sized(tokens, posterior)`` to ``shares``; the total stays.
+def _used(posterior: np.ndarray, tokens: np.ndarray, pull: np.ndarray, max_rate: float = MAX_RATE) -> np.ndarray:
+    """Tokens used of each domain after one step by ``pull`` from rates of 1, then how fast they fall with each part of it."""
+    rate = _rates(posterior, [pull], max_rate)
+    free = tokens * ((rate > 0) & (rate < max_rate))
+    return np.concatenate([(tokens * rate) @ posterior, ((posterior.T * free) @ posterior).ravel()])
 
-    Distances count relative to a domain's first share, so that small domains converge as fast as large ones.
-    A domain without tokens can't be raised and is left out.
-    """
-    def sums(steps: list[np.ndarray]) -> np.ndarray:
-        used = F.col("tokens") * rate(F.col("posterior"), steps)
-        weighted = sized.select(used.alias("used"), "posterior")
-        row = weighted.agg(*(F.coalesce(F.sum(F.col("used") * F.get("posterior", F.lit(d))), F.lit(0.0)) for d in range(len(shares)))).first()
-        return np.array(row, float)
-
-    first = sums([])
-    whole = first.sum()
+
+def _solve(used: Callable[[np.ndarray], np.ndarray], shares: list[float]) -> list[np.ndarray]:
+    """The step that brings the domains' shares of ``used`` to ``shares``, by Newton's method; none if there are no tokens."""
+    n = len(shares)
+    first = used(np.zeros(n))
+    whole = first[:n].sum()
     if not whole:
         return []
-    target, steps, now = np.array(shares) / sum(shares), [], first / whole
-    weight = np.where(first > 0, 1 / np.maximum(first / whole, 1e-9), 0)
-    before = now + 1
-    while np.abs((now - target) * (weight > 0)).max() > TOLERANCE and np.abs(now - before).max() > TOLERANCE / 100 and len(steps) < MAX_STEPS:
-        steps.append((now - target) * weight)
-        before, now = now, sums(steps) / whole
-    return steps
+    target, there = np.array(shares) / sum(shares), first[:n] > 0
+    hold = HOLD * np.maximum(first[:n] / whole, 1e-9)  # keeps the step finite where no rates reach the target
+
+    def gap(found: np.ndarray, pull: np.ndarray) -> np.ndarray:
+        return (found[:n] / whole - target) * there - hold * pull
+
+    pull, now, size, ahead = np.zeros(n), first, 1.0, None
+    for _ in range(MAX_STEPS):
+        if np.abs((now[:n] / whole - target) * there).max() <= TOLERANCE:
+            break
+        if ahead is None:
+            ahead, size = np.linalg.solve(now[n:].reshape(n, n) / whole + np.diag(hold), gap(now, pull)), 1.0
+            if np.abs(ahead).max() <= TOLERANCE / 100:
+                break
+        tried = used(pull + size * ahead)
+        if abs(gap(tried, pull + size * ahead) @ ahead) < abs(gap(now, pull) @ ahead):
+            pull, now, ahead = pull + size * ahead, tried, None
+        else:  # too far: so many rates became 0 that the slope no longer holds
+            size /= 2
+    return [pull]
+
+
+def fit_rates(sized: DataFrame, shares: list[float], max_rate: float = MAX_RATE) -> list[np.ndarray]:
+    """The step from rates of 1 that brings the domains' shares of ``sized(tokens, posterior)`` to ``shares``; the total stays.
+
+    A domain without tokens can't be raised and is left out.
+    """
+    n = len(shares)
+
+    def used(pull: np.ndarray) -> np.ndarray:
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = _used(batch["posterior"].flatten().to_numpy().reshape(-1, n), batch["tokens"].to_numpy(), pull, max_rate)
+                yield pa.RecordBatch.from_arrays([pa.array([found], pa.list_(pa.float64()))], ["sums"])
+        sums = sized.select("tokens", "posterior").mapInArrow(add, "sums array<double>")
+        return np.array(sums.agg(*(F.coalesce(F.sum(F.get("sums", F.lit(i))), F.lit(0.0)) for i in range(n + n * n))).first(), float)
+
+    return _solve(used, shares)
 
 
 def mix(docs: DataFrame, labels: DataFrame, shares: dict[str, float], id_column: str = "doc_id", text_column: str = "text",
-        label_column: str = "quality") -> DataFrame:
+        label_column: str = "quality", max_rate: float = MAX_RATE) -> DataFrame:
     """``(row, tokens, posterior, rate, copies)`` for each document row, as a struct.
 
     ``tokens`` counts words and an end.  ``copies`` is a whole number with ``rate`` as its mean, drawn by a hash
@@ -155,9 +187,9 @@ def mix(docs: DataFrame, labels: DataFrame, shares: dict[str, float], id_column:
     # Words: places where a visible character follows white space or the start.
     tokens = (F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")) + 1).alias("tokens")
     seen = row.select("row", tokens, posteriors(text_bytes(text), model).alias("posterior"))
-    steps = fit_rates(stored(seen.select("tokens", "posterior"), "domain-tokens"), list(shares.values()))
+    steps = fit_rates(stored(seen.select("tokens", "posterior"), "domain-tokens"), list(shares.values()), max_rate)
     drawn = F.pmod(F.xxhash64(F.col(f"row.`{id_column}`"), F.col(text)), F.lit(1 << 30)) / F.lit(1 << 30)
-    return seen.select("*", rate(F.col("posterior"), steps).alias("rate")).select("*", F.floor(F.col("rate") + drawn).cast("int").alias("copies"))
+    return seen.select("*", rate(F.col("posterior"), steps, max_rate).alias("rate")).select("*", F.floor(F.col("rate") + drawn).cast("int").alias("copies"))
 
 
 def document_rates(spark: SparkSession, sf_dir: str) -> DataFrame:

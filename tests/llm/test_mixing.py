@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from quarry.llm.mixing import MAX_RATE, _rates, mix
+from quarry.llm.mixing import MAX_RATE, _rates, fit_rates, mix
 
 
 def test_shares_meet_their_targets(make_docs, spark, prose):
@@ -25,6 +25,17 @@ def test_shares_meet_their_targets(make_docs, spark, prose):
     assert copies == pytest.approx(1, abs=0.1)
 
 
+@pytest.mark.parametrize("good", [0.2, 0.05, 0.01])
+def test_a_rare_domain_reaches_its_share(spark, good):
+    rng = np.random.default_rng(2)
+    chance = 1 / (1 + np.exp(-np.where(rng.random(4000) < good, 5, -5) - rng.normal(0, 1.5, 4000)))
+    p, tokens = np.c_[1 - chance, chance], rng.integers(50, 900, 4000)
+    sized = spark.createDataFrame([(int(t), x.tolist()) for t, x in zip(tokens, p)], "tokens long, posterior array<double>")
+    rate = _rates(p, fit_rates(sized, [0.05, 0.95]))
+    assert (tokens * rate) @ p / tokens.sum() == pytest.approx([0.05, 0.95], abs=2e-3)
+    assert rate.min() >= 0
+
+
 def test_rates_are_the_least_squares_solution():
     """Gradient steps run to the end meet the optimality conditions of the constrained problem."""
     rng = np.random.default_rng(1)
