@@ -5,7 +5,10 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from quarry.llm.mixing import MAX_RATE, _rates, fit_rates, mix
+from pyspark.sql import functions as F
+
+from quarry.llm.common import text_bytes
+from quarry.llm.mixing import _rates, fit_domains, fit_rates, mix, posteriors, present_domains
 
 
 def test_shares_meet_their_targets(make_docs, spark, prose):
@@ -31,25 +34,46 @@ def test_a_rare_domain_reaches_its_share(spark, good):
     chance = 1 / (1 + np.exp(-np.where(rng.random(4000) < good, 5, -5) - rng.normal(0, 1.5, 4000)))
     p, tokens = np.c_[1 - chance, chance], rng.integers(50, 900, 4000)
     sized = spark.createDataFrame([(int(t), x.tolist()) for t, x in zip(tokens, p)], "tokens long, posterior array<double>")
-    rate = _rates(p, fit_rates(sized, [0.05, 0.95]))
+    rate = _rates(p, fit_rates(sized, [0.05, 0.95])[0])
     assert (tokens * rate) @ p / tokens.sum() == pytest.approx([0.05, 0.95], abs=2e-3)
     assert rate.min() >= 0
 
 
-def test_rates_are_the_least_squares_solution():
-    """Gradient steps run to the end meet the optimality conditions of the constrained problem."""
+def _plain_totals(p, tokens, target, rounds=60_000):
+    """Token shares that short projected gradient steps end at."""
+    share, rate = tokens / tokens.sum(), np.ones(len(p))
+    for _ in range(rounds):
+        rate = np.maximum(0, rate - 0.5 * (p @ ((share * rate) @ p - target)))
+    return (share * rate) @ p
+
+
+@pytest.mark.parametrize("spread", [0.3, 5])  # sure of most domains; so unsure that no rates reach the targets
+def test_rates_are_the_least_squares_solution(spark, spread):
     rng = np.random.default_rng(1)
-    p = rng.dirichlet([0.3, 0.3, 0.3], 200)
-    share = rng.random(200)
-    share /= share.sum()
-    first, target, steps = share @ p, np.array([0.05, 0.05, 0.9]), []
-    for _ in range(3000):
-        rate = _rates(p, steps)
-        steps.append(((share * rate) @ p - target) / first)
-    rate = _rates(p, steps)
-    slope = p @ (((share * rate) @ p - target) / first) + 1e-3 * (rate - 1)
-    assert np.all(slope[rate == 0] > -1e-4) and np.all(slope[rate == MAX_RATE] < 1e-4)
-    assert np.all(np.abs(slope[(rate > 0) & (rate < MAX_RATE)]) < 1e-4)
+    p, tokens, target = rng.dirichlet([spread] * 3, 400), rng.integers(1, 500, 400), np.array([0.05, 0.05, 0.9])
+    sized = spark.createDataFrame([(int(t), x.tolist()) for t, x in zip(tokens, p)], "tokens long, posterior array<double>")
+    steps, reached = fit_rates(sized, target.tolist())
+    used, best = (tokens * _rates(p, steps)) @ p / tokens.sum(), _plain_totals(p, tokens, target)
+    assert np.linalg.norm(used - target) <= np.linalg.norm(best - target) + 3e-3
+    assert reached == pytest.approx(used / used.sum())
+
+
+def test_domains_missing_from_labels_or_texts(make_docs, spark, prose):
+    good = [(i, prose(20 + i % 50, i)) for i in range(400)]
+    docs = make_docs(good)
+    shares = {"0": 0.05, "1": 0.95}
+    only_good = spark.createDataFrame([(i, 1) for i in range(0, 400, 3)], "doc_id long, quality int")
+    got = mix(docs, only_good, shares).collect()
+    assert {(r.rate, r.copies) for r in got} == {(1.0, 1)} and got[0].wanted == [None, 1.0] and got[0].reached == [None, 1.0]
+    # Trained on a corpus with junk, used where there is none: a third domain keeps its proportion to the good text.
+    junk = [(1000 + i, prose(20, i).replace(" ", " ### ")) for i in range(100)]
+    capitals = [(2000 + i, prose(20 + i, i).upper()) for i in range(100)]
+    labels = spark.createDataFrame([(i, 0 if 1000 <= i < 2000 else 2 if i >= 2000 else 1) for i, _ in good + junk + capitals], "doc_id long, quality int")
+    model = fit_domains(make_docs(good + junk + capitals), labels, ["0", "1", "2"])
+    sized = make_docs(good + capitals).select(F.lit(10).alias("tokens"), posteriors(text_bytes("text"), model).alias("posterior"))
+    present = present_domains(sized, 3)
+    assert present == [1, 2]
+    assert fit_rates(sized, [0.5, 0.3, 0.2], present=present)[1] == pytest.approx([0.6, 0.4], abs=2e-3)
 
 
 def test_without_rows_or_labels(make_docs, spark):
