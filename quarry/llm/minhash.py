@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.common import stored, text_bytes
 from quarry.llm.components import connected_components
+from quarry.operators.key_filter import maybe_among
 from quarry.sources.files import source_table
 
 SHINGLE_WORDS = 5
@@ -219,7 +220,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     members = distinct.select(F.explode("bands").alias("bucket"), "number")
     shared = members.groupBy("bucket").agg(F.min("number").alias("centre"), F.count("*").alias("size")).where("size > 1")
     members = stored(members.join(shared.select("bucket", "centre"), "bucket"), "shared-buckets")
-    sets = stored(rows.select("number", "n", "shingles").join(members.select("number").distinct(), "number"), "bucket-sets")
+    numbers = members.select("number").distinct()  # most sets share no bucket, so they are left out before the join
+    sets = stored(maybe_among(rows.select("number", "n", "shingles"), numbers, ["number"]).join(numbers, "number"), "bucket-sets")
 
     pairs = members.where("number != centre").select(F.col("centre").alias("a"), F.col("number").alias("b")).distinct()
     links = stored(_confirmed(pairs, sets, similarity), "links")
