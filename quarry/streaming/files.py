@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import json
+import logging
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+
+log = logging.getLogger(__name__)
 
 
 def file_stream(spark: SparkSession, path: str, fmt: str, schema: T.StructType | str, **options) -> DataFrame:
@@ -49,11 +52,47 @@ def inferred_schema(spark: SparkSession, path: str, fmt: str, schema_location: s
     return schema
 
 
+def start_to_table(df: DataFrame, location: str, checkpoint: str, name: str | None = None, **trigger) -> StreamingQuery:
+    """Start appending a stream to a Parquet folder (exactly-once file sink) and return the running query.
+
+    ``stop()`` ends it at any time: a query started later on the same checkpoint goes on after the last whole batch, without
+    loss or repeats.  ``trigger`` is one of the options of a stream's trigger, such as ``processingTime="1 minute"``.
+    """
+    writer = df.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", location).outputMode("append")
+    if name:
+        writer = writer.queryName(name)
+    return (writer.trigger(**trigger) if trigger else writer).start()
+
+
 def run_to_table(df: DataFrame, location: str, checkpoint: str) -> None:
-    """Append a stream to a Parquet folder (exactly-once file sink) until no new files remain."""
-    query: StreamingQuery = (df.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-                             .option("path", location).outputMode("append").trigger(availableNow=True).start())
-    query.awaitTermination()
+    """Append a stream to a Parquet folder until no new files remain."""
+    start_to_table(df, location, checkpoint, availableNow=True).awaitTermination()
+
+
+class StreamProgress(StreamingQueryListener):
+    """Logs every batch of the session's streams, and sums up the rows that named queries read.
+
+    Register it with ``spark.streams.addListener``.
+    """
+
+    def __init__(self) -> None:
+        self.rows: dict[str, int] = {}
+        self.failed: dict[str, str] = {}
+        self._names: dict[str, str] = {}
+
+    def onQueryStarted(self, event) -> None:
+        self._names[str(event.runId)] = event.name or str(event.id)
+
+    def onQueryProgress(self, event) -> None:
+        name = event.progress.name or str(event.progress.id)
+        self.rows[name] = self.rows.get(name, 0) + event.progress.numInputRows
+        log.info("stream %s, batch %d: %d rows", name, event.progress.batchId, event.progress.numInputRows)
+
+    def onQueryTerminated(self, event) -> None:
+        name = self._names.pop(str(event.runId), str(event.id))
+        if event.exception:
+            self.failed[name] = event.exception
+        log.info("stream %s ended%s", name, " with an error" if event.exception else "")
 
 
 def run_foreach_batch(df: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:

@@ -21,16 +21,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from quarry.functions import orders as O
 from quarry.lakehouse import Lakehouse
 from quarry.operators import quality, scd
-from quarry.operators.dedup import newest_per_key
 from quarry.operators.quality import Rule
 from quarry.plans import addresses as A
 from quarry.plans import customers as C
 from quarry.streaming import files as S
-from quarry.streaming.state import BucketState
+from quarry.streaming.state import BucketState, replace_rows
 
 CUSTOMER_FEED_SCHEMA = ("customer_id BIGINT, customer_name STRING, date_of_birth DATE, telephone STRING, "
                         "email STRING, member_since DATE, created_timestamp TIMESTAMP")
@@ -38,7 +38,7 @@ ADDRESS_FEED_SCHEMA = A.ADDRESS_SCHEMA
 
 ADDRESS_RULES = [
     Rule("valid_customer_id", "customer_id IS NOT NULL", quality.FAIL),
-    Rule("valid_address", "address_line_1 IS NOT NULL", quality.DROP),
+    Rule("valid_address_line_1", "address_line_1 IS NOT NULL", quality.DROP),
     Rule("valid_postcode", "length(postcode) = 5", quality.WARN),
 ]
 
@@ -233,22 +233,24 @@ def category_sales_stream(spark: SparkSession, landing: str, lake: Lakehouse) ->
     """Items and amount sold per day and category, kept current while order text files arrive.
 
     The running sums are the stream's own state, without a watermark, so that a line changes its day's row
-    however late it comes.  Each batch writes only the rows it changed, under its batch id; the newest row of a
-    day and category is the current one.
+    however late it comes.  Each batch updates its changed rows in table ``gold.category_sales``, which always has one
+    current row for each day and category.
     """
     feed = Feed(lake, "category_sales")
     items = O.flatten_items(O.parse_order_lines(S.file_stream(spark, landing, "text", "value STRING")))
     day = F.expr("CAST(try_cast(transaction_timestamp AS TIMESTAMP) AS DATE)")
     sales = items.groupBy(day.alias("sales_date"), "category").agg(
         F.sum("quantity").alias("items_sold"), F.sum(F.col("quantity") * F.col("price")).alias("sales_amount"))
-    changes = feed.location("gold")
+    keys = ["sales_date", "category"]
+    table = BucketState(lake, "gold", feed.name, keys)
 
-    def write_changed(rows: DataFrame, batch_id: int) -> None:
-        rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{changes}/batch-{batch_id:012d}")
+    def update_changed(rows: DataFrame, batch_id: int) -> None:
+        table.update(rows, batch_id, replace_rows(keys))
+        table.publish()
 
-    S.run_foreach_batch(sales, write_changed, feed.checkpoint("gold"), output_mode="update")
-    return newest_per_key(spark.read.parquet(f"{changes}/batch-*"), ["sales_date", "category"], ["batch_id"],
-                          ["items_sold", "sales_amount"]).drop("batch_id")
+    S.run_foreach_batch(sales, update_changed, feed.checkpoint("gold"), output_mode="update")
+    current = table.publish()
+    return spark.createDataFrame([], sales.schema) if current is None else current
 
 
 def customer_summary(customers: DataFrame, history: DataFrame, items: DataFrame) -> DataFrame:
@@ -271,6 +273,16 @@ def customers_bronze_stream(spark: SparkSession, landing: str, lake: Lakehouse)
     return bronze(spark, feed, landing, "json", CUSTOMER_FEED_SCHEMA).select(*BRONZE_CUSTOMER_COLUMNS)
 
 
+def start_customers_bronze(spark: SparkSession, landing: str, lake: Lakehouse, **trigger) -> StreamingQuery:
+    """Keep loading customer files as they arrive, until the returned query is stopped.
+
+    Starting again, or ``customers_bronze_stream``, goes on where it ended.
+    """
+    feed = Feed(lake, "customers_stream")
+    stream = S.with_lineage(S.file_stream(spark, landing, "json", CUSTOMER_FEED_SCHEMA))
+    return S.start_to_table(stream, feed.location("bronze"), feed.checkpoint("bronze"), feed.name, **trigger)
+
+
 CUSTOMER_TYPE_HINTS = "date_of_birth DATE, member_since DATE, created_timestamp TIMESTAMP"
 
 
