@@ -4,12 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quarry.functions import arrays as A
 from quarry.functions import json_fields as J
 from quarry.functions import orders as O
-from quarry.lakehouse import Lakehouse
 from quarry.sources.files import source_table
 
 
@@ -63,34 +61,14 @@ def orders_json_fields(spark: SparkSession, source_dir: str) -> DataFrame:
         J.field(F.col("v"), "$.items[0].category", "string").alias("first_item_category"))
 
 
-_TYPE_NAMES = {T.LongType: "bigint", T.IntegerType: "bigint", T.DoubleType: "double",
-               T.StringType: "string", T.BooleanType: "boolean", T.DecimalType: "double"}
+def json_leaves(lines: DataFrame) -> DataFrame:
+    """``(field_path, data_type)`` of each leaf field in the JSON text ``value``; lines that are not one JSON object add none."""
+    schema = J.variant_schema(F.col("v"), lines.select(J.json_object(F.col("value")).alias("v")))
+    rows = [] if schema is None else sorted(J.leaf_fields(schema))
+    return lines.sparkSession.createDataFrame(rows, "field_path string, data_type string")
 
 
-def _leaves(dtype: T.DataType, prefix: str):
-    if isinstance(dtype, T.StructType):
-        for f in dtype.fields:
-            yield from _leaves(f.dataType, f"{prefix}.{f.name}" if prefix else f.name)
-    elif isinstance(dtype, T.ArrayType):
-        yield from _leaves(dtype.elementType, f"{prefix}[]")
-    else:
-        yield prefix, _TYPE_NAMES.get(type(dtype), dtype.simpleString())
-
-
-def orders_json_schema(spark: SparkSession, source_dir: str, lake: Lakehouse | None = None) -> DataFrame:
-    """Leaf field paths and widest types, inferred over every repaired line.
-
-    The repaired lines are written as text and Spark's JSON schema inference
-    reads them all in a distributed pass; only the resulting schema (a few
-    dozen fields) reaches the driver.  Lines that are not JSON objects are
-    ignored.
-    """
-    lake = lake or Lakehouse(spark)
-    text_path = lake.fresh_path("staging", "orders_repaired")
+def orders_json_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Leaf fields of all repaired order lines, each with the widest type that it has in any line."""
     lines = source_table(spark, source_dir, "order_lines")
-    lines.select(O.repair_order_date(F.col("value")).alias("value")).write.text(text_path)
-    inferred = (spark.read.option("columnNameOfCorruptRecord", "_corrupt_record")
-                .option("samplingRatio", 1.0).json(text_path).schema)
-    fields = T.StructType([f for f in inferred.fields if f.name != "_corrupt_record"])
-    rows = sorted(_leaves(fields, ""))
-    return spark.createDataFrame(rows, "field_path string, data_type string")
+    return json_leaves(lines.select(O.repair_order_date(F.col("value")).alias("value")))

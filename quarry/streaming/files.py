@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
+from quarry.functions.json_fields import variant_schema
+
 log = logging.getLogger(__name__)
 
 
@@ -32,24 +34,82 @@ def overlay_hints(schema: T.StructType, hints: str | None) -> T.StructType:
     return T.StructType([override.get(f.name, f) for f in schema.fields])
 
 
-def inferred_schema(spark: SparkSession, path: str, fmt: str, schema_location: str, hints: str | None = None,
-                    **options) -> T.StructType:
-    """The stream's schema: read from ``schema_location`` if stored, else inferred once and stored.
+#: Column for the fields of a record that its table's schema lacks.
+OTHER_FIELDS = "other_fields"
 
-    Inference is a batch read of the files present (whole numbers become
-    BIGINT, other values text); hints then set the named columns' types.  A
-    restart reuses the stored schema, so it is fixed within and across runs.
-    """
+
+def stored_schema(spark: SparkSession, schema_location: str) -> tuple[int, T.StructType | None]:
+    """The newest schema version under ``schema_location`` and its number; 0 and None before the first."""
     try:
-        return T.StructType.fromJson(json.loads(spark.read.text(schema_location).first().value))
+        newest = spark.read.text(schema_location).orderBy(F.desc("version")).first()
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-    inferred = spark.read.format(fmt).options(**options).load(path).schema
-    inferred = T.StructType([f for f in inferred.fields if f.name != "_corrupt_record"])
-    schema = overlay_hints(inferred, hints)
-    spark.createDataFrame([(schema.json(),)], "value STRING").coalesce(1).write.text(schema_location)
-    return schema
+        return 0, None
+    return newest.version, T.StructType.fromJson(json.loads(newest.value))
+
+
+def _store_schema(spark: SparkSession, schema_location: str, version: int, schema: T.StructType) -> None:
+    spark.createDataFrame([(schema.json(),)], "value STRING").coalesce(1).write.mode("overwrite").text(f"{schema_location}/version={version}")
+
+
+def _plain(dtype: T.DataType) -> T.DataType:
+    """Types as a file's schema has them: whole numbers, fractions and text."""
+    if isinstance(dtype, T.StructType):
+        return T.StructType([T.StructField(f.name, _plain(f.dataType)) for f in dtype.fields])
+    if isinstance(dtype, T.ArrayType):
+        return T.ArrayType(_plain(dtype.elementType))
+    return T.DoubleType() if isinstance(dtype, T.DecimalType) else T.StringType() if isinstance(dtype, (T.NullType, T.VariantType)) else dtype
+
+
+def evolving_schema(spark: SparkSession, path: str, schema_location: str, table: str, hints: str | None = None) -> T.StructType:
+    """The schema for a stream of JSON files: inferred once from the files present, and widened when a run starts.
+
+    Whole numbers become BIGINT and other values text; ``hints`` set the types of the columns that they name.  Each
+    version is stored under its number.  A new one is written if the rows at ``table`` hold fields that the last one lacks.
+    """
+    version, schema = stored_schema(spark, schema_location)
+    if schema is None:
+        inferred = spark.read.json(path).schema
+        new = T.StructType([f for f in inferred.fields if f.name != "_corrupt_record"])
+    else:
+        try:
+            others = spark.read.schema(f"{OTHER_FIELDS} VARIANT").parquet(table)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return schema
+        found = variant_schema(F.col(OTHER_FIELDS), others)
+        # Names differ from each other in more than case, as columns must.
+        known = {f.name.lower() for f in schema.fields}
+        new = T.StructType([f for f in _plain(found).fields if f.name.lower() not in known] if found else [])
+    if not new.fields and schema is not None:
+        return schema
+    widened = T.StructType([*(schema.fields if schema else []), *overlay_hints(new, hints).fields])
+    _store_schema(spark, schema_location, version + 1, widened)
+    return widened
+
+
+def json_records(lines: DataFrame, schema: T.StructType) -> DataFrame:
+    """Columns of ``schema`` from JSON text ``value``, and all other fields of the record in the VARIANT ``other_fields``.
+
+    Other columns of ``lines`` stay.  Blank lines are left out; a line that is no JSON object has only nulls.
+    """
+    names = F.array(*(F.lit(f.name) for f in schema.fields)).cast("array<string>")
+    unknown = F.size(F.array_except(F.json_object_keys("value"), names)) > 0
+    others = F.map_filter(F.from_json("value", "MAP<STRING, VARIANT>"), lambda key, _: ~F.array_contains(names, key))
+    kept = [c for c in lines.columns if c != "value"]
+    return (lines.where(F.length(F.trim("value")) > 0)
+            .select(F.from_json("value", schema).alias("_record"), F.when(unknown, F.to_variant_object(others)).alias(OTHER_FIELDS), *kept)
+            .select("_record.*", OTHER_FIELDS, *kept))
+
+
+def evolved_rows(spark: SparkSession, table: str, schema: T.StructType, *more: str) -> DataFrame:
+    """The rows at ``table`` with all columns of ``schema``, also where a row came before its column did; then ``more`` (a DDL list)."""
+    stored = T.StructType([*schema.fields, T.StructField(OTHER_FIELDS, T.VariantType()), *T.StructType.fromDDL(", ".join(more)).fields])
+    rows = spark.read.schema(stored).parquet(table)
+    earlier = {f.name: F.try_variant_get(OTHER_FIELDS, "$['" + f.name + "']", f.dataType.simpleString()) for f in schema.fields if "'" not in f.name}
+    return rows.select(*(F.coalesce(F.col(f"`{n}`"), earlier[n]).alias(n) if n in earlier else F.col(f"`{n}`") for n in stored.fieldNames()))
 
 
 def start_to_table(df: DataFrame, location: str, checkpoint: str, name: str | None = None, **trigger) -> StreamingQuery:

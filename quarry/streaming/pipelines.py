@@ -287,11 +287,19 @@ CUSTOMER_TYPE_HINTS = "date_of_birth DATE, member_since DATE, created_timestamp
 
 
 def customers_inferred_bronze_stream(spark: SparkSession, landing: str, lake: Lakehouse) -> DataFrame:
-    """Customer JSON files with inferred types, overridden by hints, stored for restarts."""
+    """Customer JSON files into a bronze table whose columns follow the files.
+
+    Types are inferred from the first files, overridden by hints and stored.  A field that comes later is kept with its
+    record, and the next run makes it a column, for earlier records too.
+    """
     feed = Feed(lake, "customers_inferred")
-    schema = S.inferred_schema(spark, landing, "json", lake.path("_schemas", feed.name), CUSTOMER_TYPE_HINTS)
-    table = bronze(spark, feed, landing, "json", schema)
-    return table.select(*[c for c in BRONZE_CUSTOMER_COLUMNS if c in table.columns])
+    table = feed.location("bronze")
+    schema = S.evolving_schema(spark, landing, lake.path("_schemas", feed.name), table, CUSTOMER_TYPE_HINTS)
+    lines = S.with_lineage(S.file_stream(spark, landing, "text", "value STRING"))
+    S.run_to_table(S.json_records(lines, schema), table, feed.checkpoint("bronze"))
+    rows = S.evolved_rows(spark, table, schema, "file_path STRING", "ingestion_date TIMESTAMP")
+    usual = [c for c in BRONZE_CUSTOMER_COLUMNS if c in rows.columns]
+    return rows.select(*usual, *(c for c in rows.columns if c not in usual and c != S.OTHER_FIELDS))
 
 
 def monthly_summary_stream(spark: SparkSession, landing: str, lake: Lakehouse) -> DataFrame:
