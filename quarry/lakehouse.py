@@ -30,6 +30,13 @@ class Lakehouse:
     def ensure_database(self, layer: str) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{self.path(layer)}'")
 
+    def holds(self, layer: str, name: str) -> bool:
+        """Whether the catalog has table ``layer.name`` and it lies in this lakehouse."""
+        if not self.spark.catalog.tableExists(f"{layer}.{name}"):
+            return False
+        at = self.spark.sql(f"DESCRIBE EXTENDED {layer}.{name}").where("col_name = 'Location'").first()
+        return at is not None and f"{self.path(layer, name)}/" in at.data_type
+
     def publish(self, layer: str, name: str, location: str, partition_by: list[str] | None = None) -> DataFrame:
         """Point catalog table ``layer.name`` at a fully written Parquet folder."""
         self.ensure_database(layer)

@@ -26,8 +26,9 @@ def maybe_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Data
     """``rows`` without most of those whose ``keys`` do not occur in ``wanted``.
 
     All rows with a wanted key stay, and a few others with the same hash do, so a join must still follow.  The more keys
-    there are, the fewer rows are left out.  The types of the keys must be the same on both sides.
+    there are, the fewer rows are left out.
     """
+    wanted = wanted.select(*(F.col(k).cast(rows.schema[k].dataType).alias(k) for k in keys))  # equal values of other types hash differently
     held = F.broadcast(key_bits(wanted, keys).withColumnsRenamed({"word": "__word", "bits": "__bits"}))
     place = _place(keys)
     found = (F.col("__word") == F.shiftright(place, 6)) & (F.getbit("__bits", (place % 64).cast("int")) == 1)

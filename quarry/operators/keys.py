@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
@@ -38,6 +39,49 @@ def assign_identity(df: DataFrame, column: str, order_by: str, start: int = 100,
     return keyed.select(*df.columns, (F.lit(first) + F.lit(step) * (F.col("__off") + F.col("__row"))).alias(column))
 
 
+class KeyLedger:
+    """The ranges of surrogate keys that loads have reserved, kept as a small table under ``location``.
+
+    Keys are start, start + step, ...  A range is reserved before its keys are used, so no two loads share a key; those of a
+    load that never finished stay unused.  One load at a time may reserve keys.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, start: int = 100, step: int = 10):
+        self.spark, self.location, self.start, self.step = spark, location, start, step
+
+    def ranges(self) -> DataFrame:
+        """``(load, first_key, n_keys)`` of every reservation."""
+        schema = "load STRING, first_key BIGINT, n_keys BIGINT"
+        try:
+            return self.spark.read.schema(schema).parquet(self.location)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], schema)
+
+    def reserve(self, load: str, n_keys: int) -> int:
+        """The first of ``n_keys`` keys for ``load``: above all others, or the same again if it reserved as many before."""
+        ranges = self.ranges()
+        if earlier := ranges.where((F.col("load") == load) & (F.col("n_keys") == n_keys)).orderBy(F.desc("first_key")).first():
+            return earlier.first_key
+        end = ranges.agg(F.max(F.col("first_key") + F.col("n_keys") * self.step)).first()[0]
+        first = self.start if end is None else end
+        if n_keys:
+            self.spark.createDataFrame([(load, first, n_keys)], ranges.schema).coalesce(1).write.mode("append").parquet(self.location)
+        return first
+
+
+def assign_next(df: DataFrame, column: str, order_by: str, ledger: KeyLedger, load: str, partitions: int | None = None) -> DataFrame:
+    """Add ``column`` with the next keys of ``ledger``, in the order of the unique column ``order_by``.
+
+    ``load`` names this load.  Repeated after a failure under the same name and with the same rows, it assigns the same keys.
+    """
+    numbered = assign_identity(df, column, order_by, start=0, step=1, partitions=partitions)
+    last = numbered.agg(F.max(column)).first()[0]
+    first = ledger.reserve(load, 0 if last is None else last + 1)
+    return numbered.withColumn(column, F.lit(first) + F.lit(ledger.step) * F.col(column))
+
+
 def with_generated(df: DataFrame, column: str, expression: str) -> DataFrame:
     """Derive ``column`` from ``expression`` on write.
 

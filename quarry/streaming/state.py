@@ -117,12 +117,9 @@ class BucketState:
         if not folders:
             return None
         copies = {f"b{bucket}-{path.split('/')[-2]}": path for bucket, path in folders.items()}
-        if self.spark.catalog.tableExists(table):
-            at = self.spark.sql(f"DESCRIBE EXTENDED {table}").where("col_name = 'Location'").first()
-            if at is None or not at.data_type.endswith(location):  # of another lakehouse
-                self.spark.sql(f"DROP TABLE {table}")
-        if not self.spark.catalog.tableExists(table):
+        if not self.lake.holds(self.layer, self.name):
             self.lake.ensure_database(self.layer)
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
             columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.read().schema.fields)
             self.spark.sql(f"CREATE TABLE {table} ({columns}, {COPY} STRING) USING parquet PARTITIONED BY ({COPY}) LOCATION '{location}'")
         shown = {row[0].removeprefix(f"{COPY}=") for row in self.spark.sql(f"SHOW PARTITIONS {table}").collect()}  # one row a bucket

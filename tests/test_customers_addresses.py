@@ -69,6 +69,7 @@ def test_profile_counts_and_text_values(spark):
                                "n bigint, d string, s string").withColumn("d", F.col("d").cast("date"))
     from quarry.operators.profile import profile_table
     prof = {r.column_name: r for r in profile_table(df).collect()}
+    assert "Expand" not in profile_table(df)._jdf.queryExecution().executedPlan().toString()  # no row is repeated for each column
     assert [r for r in prof] == ["n", "d", "s"]
     assert (prof["n"].rows, prof["n"].nulls, prof["n"].distinct_values, prof["n"].min_value, prof["n"].max_value) \
         == (3, 1, 2, "1", "3")

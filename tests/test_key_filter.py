@@ -16,6 +16,11 @@ def test_wanted_rows_stay(spark):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_keys_of_another_type(spark):
+    rows = spark.range(1000)
+    assert {r.id for r in maybe_among(rows, spark.range(10).selectExpr("CAST(id AS INT) AS id"), ["id"]).collect()} >= set(range(10))
+
+
 def test_null_keys_and_no_keys(spark):
     rows = spark.createDataFrame([(None, 1), (2, 2), (3, 3)], "id long, n int")
     assert maybe_among(rows, rows.where("n = 1"), ["id"]).select("n").collect() == [(1,)]

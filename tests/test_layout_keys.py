@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.lakehouse import Lakehouse
 from quarry.operators import keys, layout
+from quarry.plans.customers import add_customer_keys
 from quarry.sources.files import source_table
 from tests.conftest import rows_of
 
@@ -48,6 +49,22 @@ def test_identity_keys_are_dense_and_continue(spark):
         keys.assign_identity(first, "customer_sk", "customer_id")
 
 
+def test_later_loads_continue_by_themselves(spark):
+    lake = Lakehouse(spark)
+    ids = lambda *values: spark.createDataFrame([(i,) for i in values], "customer_id long")
+    first = add_customer_keys(ids(5, 3, 3, None, 8), lake, "monday")
+    assert sorted(map(tuple, first.collect())) == [(3, 100), (5, 110), (8, 120)]
+    ledger = keys.KeyLedger(spark, lake.path("_keys", "customers"))
+    # A load that reserved its keys and then failed gets the same ones again, even after another load.
+    failed = keys.assign_next(ids(20, 21), "customer_sk", "customer_id", ledger, "tuesday").collect()
+    assert sorted(r.customer_sk for r in failed) == [130, 140]
+    assert sorted(r.customer_sk for r in add_customer_keys(ids(30), lake, "wednesday").collect()) == [100, 110, 120, 150]
+    for _ in range(2):  # the second time all have their keys
+        got = {r.customer_id: r.customer_sk for r in add_customer_keys(ids(20, 21, 5), lake, "tuesday").collect()}
+        assert got == {3: 100, 5: 110, 8: 120, 20: 130, 21: 140, 30: 150}
+    assert ledger.ranges().count() == 3
+
+
 def test_generated_column_rejects_disagreeing_values(spark):
     # Made-up birth dates for the test.
     df = spark.createDataFrame([("1970-05-01",), (None,)], "dob string").withColumn("dob", F.col("dob").cast("date"))

@@ -49,6 +49,19 @@ def test_upsert_empties_the_null_partition(spark):
     assert sorted(map(tuple, got.collect())) == [(1, date(2024, 1, 2)), (2, date(2024, 1, 1))]
 
 
+def test_upsert_creates_an_absent_table(spark):
+    lake = Lakehouse(spark)
+    lake.ensure_database("loads")
+    table, schema = "loads.created", "id long, day date"
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    rows = [(1, None), (2, date(2024, 1, 1)), (2, date(2024, 1, 1))]
+    got = payments.upsert_partitioned(spark, table, spark.createDataFrame(rows, schema), ["id"], "day", lake.path("staging", "a"), lake.path("created"))
+    assert sorted(map(tuple, got.collect()), key=repr) == [(1, None), (2, date(2024, 1, 1))]
+    more = spark.createDataFrame([(2, date(2024, 1, 2)), (3, None)], "id int, day date")
+    got = payments.upsert_partitioned(spark, table, more, ["id"], "day", lake.path("staging", "b"))
+    assert sorted(map(tuple, got.collect()), key=repr) == [(1, None), (2, date(2024, 1, 2)), (3, None)]
+
+
 def test_statistics_list_every_file_of_a_partitioned_table(spark):
     path = Lakehouse(spark).path("stats")
     spark.range(50).selectExpr("id", "id % 5 AS part").coalesce(1).write.partitionBy("part").parquet(path)
