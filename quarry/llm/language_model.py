@@ -33,6 +33,9 @@ ENDING = (1 << 8 * (SHORT + 1)) - 1
 #: The table of all counts is dealt into groups by the last ``SHORT + 1`` bytes of the context; a task holds one at a time.
 LEAST_GROUPS = 2048
 GROUP_GRAMS = 1 << 18
+#: Texts, and grams not in memory, that are looked up together.
+BLOCK_TEXTS = 2000
+BLOCK_GRAMS = 1 << 21
 
 COUNTS = "word binary, gram bigint, n bigint"
 SCORED = "struct<n_tokens:bigint,n_common:bigint,base:double,score:double,rare:array<struct<word:binary,n:int>>,unknown:binary>"
@@ -113,35 +116,67 @@ def _group_of(ending: np.ndarray | Column, n_groups: int) -> np.ndarray | Column
     return ending * 2654435761 % 4294967291 % n_groups
 
 
+def _numbers(column: pa.Scalar, kind: type) -> np.ndarray:
+    return np.frombuffer(column.as_buffer(), kind)
+
+
+def text_blocks(unknown: DataFrame, n_groups: int) -> DataFrame:
+    """Texts in blocks: ``(block, numbers, sizes, codes, grams)`` from ``unknown(number, unknown)``.
+
+    ``grams`` has each of a block's grams once, in order of their group.  ``codes`` tells for every gram of the texts which one
+    it is, and ``sizes`` how many a text has.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def block(rows: list[tuple[int, np.ndarray]]) -> pa.RecordBatch:
+            numbers, sizes = np.array([n for n, _ in rows], np.int64), np.array([len(g) for _, g in rows], np.int64)
+            grams, codes = np.unique(np.concatenate([g for _, g in rows]), return_inverse=True)
+            order = np.argsort(_group_of(grams >> 8 & ENDING, n_groups), kind="stable")
+            rank = np.empty(len(order), np.uint32)
+            rank[order] = np.arange(len(order), dtype=np.uint32)
+            columns = {"numbers": numbers, "sizes": sizes, "codes": rank[codes], "grams": grams[order]}
+            return pa.RecordBatch.from_arrays([pa.array(numbers[:1]), *(pa.array([c.tobytes()], pa.binary()) for c in columns.values())], ["block", *columns])
+
+        rows, held = [], 0
+        for batch in batches:
+            for number, grams in zip(batch["number"].to_pylist(), batch["unknown"]):
+                rows.append((number, np.frombuffer(grams.as_py(), np.int64)))
+                held += len(rows[-1][1])
+                if len(rows) == BLOCK_TEXTS or held >= BLOCK_GRAMS:
+                    yield block(rows)
+                    rows, held = [], 0
+        if rows:
+            yield block(rows)
+
+    return unknown.select("number", "unknown").mapInArrow(pack, "block bigint, numbers binary, sizes binary, codes binary, grams binary")
+
+
 def looked_up(unknown: DataFrame, grams: DataFrame, n_grams: int, short: list[Level], order: int = ORDER) -> DataFrame:
     """``(number, score)``: log10 probability of the grams in ``unknown(number, unknown)`` under a model of all ``grams(gram, n)``.
 
-    A group has all longer contexts that end in the same bytes, so its own model is exact for them.
-    ``short`` are the levels of the contexts up to ``SHORT`` bytes.  A number can come several times.
+    A block of texts asks for each of its grams once.  The answers come back to the block, where those of each text are added
+    up.  Grams are dealt into groups: a group has all longer contexts that end in the same bytes, so its own model is exact
+    for them.  ``short`` are the levels of the contexts up to ``SHORT`` bytes.
     """
     n_groups = max(LEAST_GROUPS, n_grams // GROUP_GRAMS)
     shared = unknown.sparkSession.sparkContext.broadcast(short)
+    blocks = stored(text_blocks(unknown, n_groups), "text-blocks")
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbers, parts = batch["number"].to_numpy(), [np.frombuffer(b, np.int64) for b in batch["unknown"].to_pylist()]
-            numbers, found = np.repeat(numbers, [len(p) for p in parts]), np.concatenate([np.zeros(0, np.int64), *parts])
-            for start in range(0, len(found), TASK_GRAMS):
-                own, of = found[start:start + TASK_GRAMS], numbers[start:start + TASK_GRAMS]
+            for block, wanted in zip(batch["block"].to_pylist(), batch["grams"]):
+                own = _numbers(wanted, np.int64)
                 groups = _group_of(own >> 8 & ENDING, n_groups)
-                by = np.argsort(groups, kind="stable")
-                own, of, groups = own[by], of[by], groups[by]
-                cuts = np.flatnonzero(np.r_[True, groups[1:] != groups[:-1], True])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(groups[cuts[:-1]]), pa.array([own[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
-                     pa.array([of[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())], ["part", "wanted", "numbers"])
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        none = (np.zeros(0, np.int64), np.zeros(0))
-        part, counts, model, sums = None, [], None, none
+                cuts = np.flatnonzero(np.r_[True, groups[1:] != groups[:-1], True]) if len(own) else np.zeros(1, int)
+                yield pa.RecordBatch.from_arrays([pa.array(groups[cuts[:-1]], pa.int64()), pa.array(np.full(len(cuts) - 1, block)),
+                                                  pa.array([own[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())], ["part", "block", "wanted"])
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, counts, model = None, [], None
         for batch in batches:
             parts, wanted = batch["part"].to_numpy(), batch["wanted"].is_valid().to_numpy(zero_copy_only=False)
             cuts = np.flatnonzero(np.r_[True, (parts[1:] != parts[:-1]) | (wanted[1:] != wanted[:-1]), True]) if len(parts) else []
+            asked = []
             for a, b in zip(cuts, cuts[1:]):
                 rows = batch.slice(a, b - a)
                 if parts[a] != part:
@@ -152,18 +187,34 @@ def looked_up(unknown: DataFrame, grams: DataFrame, n_grams: int, short: list[Le
                 if model is None:
                     own, n = (np.concatenate(x) for x in zip(*counts))
                     model, counts = PpmModel(own.view(np.uint64), n, order, ready=shared.value), []
-                for own, of in zip(rows["wanted"].to_pylist(), rows["numbers"].to_pylist()):
-                    values = model.log10_of(np.frombuffer(own, np.uint64))
-                    sums = tuple(np.concatenate(x) for x in zip(sums, summed(np.frombuffer(of, np.int64), values)))
-                    if len(sums[0]) > TASK_GRAMS:
-                        yield pa.RecordBatch.from_arrays([pa.array(x) for x in summed(*sums)], ["number", "score"])
-                        sums = none
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in summed(*sums)], ["number", "score"])
-
-    wanted = unknown.select("number", "unknown").where(F.length("unknown") > 0).mapInArrow(deal, "part bigint, wanted binary, numbers binary")
+                asked += [(block, part, model.log10_of(_numbers(own, np.uint64)).tobytes()) for block, own in zip(rows["block"].to_pylist(), rows["wanted"])]
+            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in asked], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.binary()))],
+                                             ["block", "part", "found"])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def table(numbers, sizes, codes, found) -> pa.RecordBatch:
+            values = np.concatenate([np.zeros(0), *found])
+            sums = np.bincount(np.repeat(np.arange(len(numbers)), sizes), values[codes], len(numbers)).astype(float)
+            return pa.RecordBatch.from_arrays([pa.array(numbers), pa.array(sums, pa.float64())], ["number", "score"])
+
+        texts, found = None, []
+        for batch in batches:
+            for i, answered in enumerate(batch["found"]):
+                if answered.is_valid:  # answers follow their block, in order of their group
+                    found.append(_numbers(answered, np.float64))
+                    continue
+                if texts is not None:
+                    yield table(*texts, found)
+                texts, found = [_numbers(batch[c][i], kind) for c, kind in (("numbers", np.int64), ("sizes", np.int64), ("codes", np.uint32))], []
+        if texts is not None:
+            yield table(*texts, found)
+
+    wanted = blocks.select("block", "grams").mapInArrow(ask, "part bigint, block bigint, wanted binary")
     counts = grams.select(_group_of(_context().bitwiseAND(ENDING), n_groups).alias("part"), "gram", "n")
-    return (counts.unionByName(wanted, allowMissingColumns=True).repartition("part").sortWithinPartitions("part", F.col("wanted").isNotNull())
-            .mapInArrow(look_up, "number bigint, score double"))
+    answers = (counts.unionByName(wanted, allowMissingColumns=True).repartition("part").sortWithinPartitions("part", F.col("wanted").isNotNull())
+               .mapInArrow(answer, "block bigint, part bigint, found binary"))
+    return (blocks.drop("grams").unionByName(answers, allowMissingColumns=True).repartition("block").sortWithinPartitions("block", F.col("part").asc_nulls_first())
+            .mapInArrow(add_up, "number bigint, score double"))
 
 
 def score_texts(docs: DataFrame, training: DataFrame, text_column: str = "text", order: int = ORDER) -> DataFrame:
