@@ -82,13 +82,15 @@ class WordEncoder:
     """A byte-level BPE tokenizer that encodes each word once.
 
     Such tokenizers never merge across a space that follows a visible character, nor between a letter and
-    punctuation.  A text is encoded in pieces cut there, and the ids of words are remembered.
+    punctuation.  A text is encoded in pieces cut there, and the ids of words are remembered.  Texts that hold a
+    name of an added token are encoded whole.
     """
 
     def __init__(self, tokenizer: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives each task one core
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True
+        #: Names such as <|endoftext|> that the tokenizer reads as one id wherever they stand.
+        self.names = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.bits = bits_for(self.tokenizer.get_vocab_size())
         self.merge, self.characters = self.tokenizer.model.tokenize, _byte_characters()
         self.known: dict[str, bytes] = {}
@@ -134,7 +136,10 @@ class WordEncoder:
         odd = re.compile(r"\s ")
         cut = [re.split(r"(?<=\S) ", t) if odd.search(t) else t.split(" ") for t in texts]
         out = []
-        for pieces in cut:
+        for text, pieces in zip(texts, cut):
+            if any(name in text for name in self.names):
+                out.append(np.frombuffer(self._plain([text])[0], np.uint32))
+                continue
             ids = list(map(self.known.get, pieces))
             ids[0] = self._piece(pieces[0], "")
             if None in ids:

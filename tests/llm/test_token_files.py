@@ -29,24 +29,23 @@ def test_any_run_of_packed_ids(bits):
 
 
 ODD = ["", " ", "  ", "a  b", "a\n b", "a \n b\n", " lead", "trail ", "it's we'll", "x  y", "a\x1c b", "a\x1c\x1c  b", "!\x1f b", "　 z", "a\t b\r\n  c",
-       "<|endoftext|> x", "é ñ 漢字 🙂 x", "12 345,6 7", "word " * 20_000, "  q \x85 r", "tab\tb  \t c",
+       "<|endoftext|> x", "a<|endoftext|>b  c<|endoftext|>", "<|endoftext |>", "< |endoftext|>", "é ñ 漢字 🙂 x", "12 345,6 7", "word " * 20_000, "  q \x85 r", "tab\tb  \t c",
        "one, two. three!? four... five's, six', (seven) eight### é, ñandú. Straße; x-y a1, 漢字, naïve-", "a, a. a b, b c.. ."]
 
 
 def test_words_encode_like_whole_texts(tokenizer):
     plain = Tokenizer.from_str(tokenizer)
-    plain.encode_special_tokens = True
     encoder = tf.WordEncoder(tokenizer)
     for _ in range(2):  # the second time from memory
         for text, got in zip(ODD, encoder.encode(ODD), strict=True):
             assert got.tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
+    assert encoder.encode(["<|endoftext|>"])[0].tolist() == [50256]
 
 
 def test_round_trip(spark, make_docs, prose, tokenizer, monkeypatch):
     monkeypatch.setattr(tf, "BLOCK_IDS", 500)
     plain = Tokenizer.from_str(tokenizer)
-    plain.encode_special_tokens = True
-    rows = [(i * 7 % 101, prose(i, i)) for i in range(101)] + [(200, None), (201, ""), (202, ODD[-5])]
+    rows = [(i * 7 % 101, prose(i, i)) for i in range(101)] + [(200, None), (201, ""), (202, ODD[-5]), (203, "one <|endoftext|> two")]
     path = new_run_dir(spark, "test-token-files")
     tf.write_token_files(make_docs([(*r, 1) for r in rows], "doc_id long, text string, part int").repartition(3), path, tokenizer)
     want, start = [], 0
