@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import stored, text_bytes
+from quarry.llm.common import bound_batches, stored, text_bytes
 from quarry.llm.components import connected_components
 from quarry.operators.key_filter import maybe_among
 from quarry.sources.files import source_table
@@ -212,6 +212,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     words, link with nothing, not even each other.  Repeated rows stay repeated.  A null id takes part but is nobody's
     component unless all ids of the component are null.
     """
+    bound_batches(docs.sparkSession)
     rows = stored(docs.select(F.col(id_column).alias("id"), _sketched(text_bytes(text_column), shingle_words).alias("s"))
                   .select(F.monotonically_increasing_id().alias("number"), "id", "s.*"), "shingle-sets")
     # Copies are told apart from other sets once; from here on each distinct set counts as one.
