@@ -41,8 +41,8 @@ class Lakehouse:
         """Point catalog table ``layer.name`` at a fully written Parquet folder."""
         self.ensure_database(layer)
         self.spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
-        parts = f"PARTITIONED BY ({', '.join(partition_by)}) " if partition_by else ""
-        self.spark.sql(f"CREATE TABLE {layer}.{name} USING parquet {parts}LOCATION '{location}'")
+        # Spark finds the columns and partitions in the folder.
+        self.spark.sql(f"CREATE TABLE {layer}.{name} USING parquet LOCATION '{location}'")
         if partition_by:
             self.spark.sql(f"ALTER TABLE {layer}.{name} RECOVER PARTITIONS")
         return self.spark.table(f"{layer}.{name}")

@@ -7,6 +7,9 @@ A versioned table has two parts under one root folder:
 * ``audit/``: one Parquet table with a row for each version, which names the folder of its changes.
   A write appends its audit rows last.  Changes that no audit row names, left by a stopped run, do not count.
 
+Copies of the whole table lie between the changes, so that a read of any version starts from the copy before it.
+They come at growing distances: after as many changed rows as the table has, or ``copy_after`` if it has fewer.
+
 One write may bring many versions (``apply_changes``).  They share a folder, where ``_step`` tells them apart,
 and their commit times: the time of the write, then one microsecond more for each version, so that every
 version can be found by its time.  A table has one writer at a time.
@@ -26,6 +29,7 @@ from quarry.operators.merge import MergeConflict
 
 DEFAULT_RETENTION_HOURS = 7 * 24
 EXPIRE = "EXPIRE"
+COPY = "COPY"
 AUDIT_COLUMNS = ["version", "committed_at", "operation", "rows_added", "rows_removed"]
 AUDIT_SCHEMA = ("version BIGINT, committed_at TIMESTAMP, operation STRING, rows_added BIGINT, rows_removed BIGINT, "
                 "changes STRING, step STRING")
@@ -40,8 +44,9 @@ class RetentionError(ValueError):
 
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, root: str, columns: Sequence[str]):
+    def __init__(self, spark: SparkSession, root: str, columns: Sequence[str], copy_after: int = 1_000_000):
         self.spark = spark
+        self.copy_after = copy_after
         self.root = root.rstrip("/")
         self.columns = list(columns)
 
@@ -54,9 +59,16 @@ class VersionedTable:
                 raise
             return self.spark.createDataFrame([], AUDIT_SCHEMA)
 
+    def _versions(self) -> DataFrame:
+        """The audit rows of versions, without those of copies and expiries."""
+        return self._audit().where(~F.col("operation").isin(COPY, EXPIRE))
+
+    def _copies(self) -> DataFrame:
+        return self._audit().where(F.col("operation").isin(COPY, EXPIRE))
+
     def history(self) -> DataFrame:
         """One row for each version, expired ones too: when and how it was written, and how many rows changed."""
-        return self._audit().where(F.col("operation") != EXPIRE).select(AUDIT_COLUMNS).orderBy("version")
+        return self._versions().select(AUDIT_COLUMNS).orderBy("version")
 
     def latest_version(self) -> int | None:
         return self._audit().agg(F.max("version")).first()[0]
@@ -76,26 +88,25 @@ class VersionedTable:
         return version
 
     # ------------------------------------------------------------ reads
+    def changes_for(self, version: int) -> tuple[str | None, DataFrame]:
+        """What a read of ``version`` scans: the last copy at or before it, if any, and the audit rows of the versions since."""
+        copy = self._copies().where(F.col("version") <= version).orderBy(F.desc("version")).first()
+        later = self._versions().where(F.col("version") <= version)
+        return (None, later) if copy is None else (copy.changes, later.where(F.col("version") > copy.version))
+
     def as_of(self, version: int) -> DataFrame:
         """The table's rows as of ``version``; unknown or expired versions raise.
 
-        Reads the changes since the last expiry's copy of the table, and sums their weights for each row.
+        Reads the last copy of the table before it and the changes since, and sums their weights for each row.
         """
-        audit = self._audit()
-        wanted = audit.where((F.col("version") == version) & (F.col("operation") != EXPIRE)).first()
-        if wanted is None:
+        if self._versions().where(F.col("version") == version).isEmpty():
             raise VersionError(f"version {version} does not exist")
-        first = self._first_readable()
-        if version < first:
+        if version < self._first_readable():
             raise VersionError(f"version {version} has expired")
-        copies = audit.where((F.col("operation") == EXPIRE) & (F.col("version") == first))
-        later = audit.where((F.col("operation") != EXPIRE) & (F.col("version") <= version))
-        copy = copies.select("changes").first()
-        if copy is not None:
-            later = later.where(F.col("version") > first)
+        copy, later = self.changes_for(version)
         # One row for each write, however many versions it brought.
         writes = later.groupBy("changes").agg(F.min("step").alias("first"), F.max("step").alias("last")).collect()
-        rows = [] if copy is None else [self.spark.read.parquet(copy.changes)]
+        rows = [] if copy is None else [self.spark.read.parquet(copy)]
         whole = [w.changes for w in writes if w.first is None]
         if whole:
             rows.append(self.spark.read.parquet(*whole))
@@ -132,6 +143,35 @@ class VersionedTable:
             F.coalesce("removed", F.lit(0)).alias("rows_removed"), F.lit(folder).alias("changes"), "step")
         # One file, which appears whole or not at all.
         rows.coalesce(1).write.mode("append").parquet(f"{self.root}/audit")
+        self._copy_where_far()
+
+    def _copy(self, version: int, operation: str) -> None:
+        """Write the rows of ``version`` to a folder of their own, then its audit row."""
+        folder = f"{self.root}/changes/{uuid.uuid4().hex}"
+        self.as_of(version).withColumn("_weight", F.lit(1)).write.parquet(folder)
+        none = F.lit(0).cast("bigint")
+        entry = self.spark.range(1).select(
+            F.lit(version).cast("bigint").alias("version"), F.current_timestamp().alias("committed_at"),
+            F.lit(operation).alias("operation"), none.alias("rows_added"), none.alias("rows_removed"),
+            F.lit(folder).alias("changes"), F.lit(None).cast("string").alias("step"))
+        entry.coalesce(1).write.mode("append").parquet(f"{self.root}/audit")
+
+    def _copy_where_far(self) -> None:
+        """Copy the table wherever the changes since the last copy outnumber its rows.
+
+        The audit table alone tells where.  Version 0 lists the whole table, so distances start there.  As copies hold no
+        more rows than the changes before them, they at most double what is written.
+        """
+        last = self._copies().agg(F.max("version")).first()[0] or 0
+        sized = self._versions().select(
+            "version", (F.col("rows_added") + F.col("rows_removed")).alias("changed"),
+            F.sum(F.col("rows_added") - F.col("rows_removed")).over(Window.orderBy("version")).alias("size"))
+        far = sized.where(F.col("version") > last)
+        distance = F.greatest(F.max("size").over(Window.partitionBy()), F.lit(self.copy_after))
+        passed = F.floor(F.sum("changed").over(Window.orderBy("version")) / distance)
+        marks = far.select("version", passed.alias("passed")).where("passed > 0").groupBy("passed").agg(F.min("version").alias("version"))
+        for mark in marks.orderBy("version").collect():
+            self._copy(mark.version, COPY)
 
     def _write_one(self, changes: DataFrame, operation: str) -> int:
         latest = self.latest_version()
@@ -173,13 +213,7 @@ class VersionedTable:
         cutoff = F.timestamp_micros(F.unix_micros(F.current_timestamp()) - int(retention_hours * 3_600_000_000))
         keep = self.history().where(F.col("committed_at") <= cutoff).agg(F.max("version")).first()[0] or 0
         if keep > self._first_readable():
-            copy = f"{self.root}/changes/{uuid.uuid4().hex}"
-            self.as_of(keep).withColumn("_weight", F.lit(1)).write.parquet(copy)
-            entry = self.spark.range(1).select(
-                F.lit(keep).cast("bigint").alias("version"), F.current_timestamp().alias("committed_at"),
-                F.lit(EXPIRE).alias("operation"), F.lit(0).cast("bigint").alias("rows_added"),
-                F.lit(0).cast("bigint").alias("rows_removed"), F.lit(copy).alias("changes"), F.lit(None).cast("string").alias("step"))
-            entry.coalesce(1).write.mode("append").parquet(f"{self.root}/audit")
+            self._copy(keep, EXPIRE)
         return self._first_readable()
 
     # ------------------------------------------------------------ many change sets at once

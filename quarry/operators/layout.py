@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,12 +40,51 @@ def _publish(spark: SparkSession, table: str, location: str) -> DataFrame:
     return spark.table(table)
 
 
+def _crowded(files: DataFrame, keys: Sequence[str], target_bytes: int) -> DataFrame:
+    """Groups of files, by ``keys``, that fewer files of the target size could replace; ``n_files`` says how many."""
+    small = F.count_if(F.col("size_bytes") < target_bytes // 2)
+    return (files.groupBy(*keys).agg(small.alias("small"), F.count("*").alias("now"),
+                                     F.ceil(F.sum("size_bytes") / target_bytes).cast("int").alias("n_files"))
+            .where("small > 1 AND n_files < now").drop("small", "now"))
+
+
 def compact(spark: SparkSession, table: str, new_location: str,
             target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Rewrite a table of many small files as ceil(size / target) files, then publish."""
-    files = max(1, math.ceil(table_bytes(spark, table) / target_bytes))
-    spark.table(table).repartition(files).write.mode("errorifexists").parquet(new_location)
-    return _publish(spark, table, new_location)
+    """Replace many small files by few of about the target size, partition by partition.
+
+    A partition with at most one small file keeps its files; so does a table without partitions.  The others are written
+    under ``new_location``, and then the catalog is pointed there.
+    """
+    df = spark.table(table)
+    keys = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+    files = df.select(*keys, F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("size_bytes")).distinct()
+    crowded = _crowded(files, keys, target_bytes)
+    if not keys:
+        found = crowded.first()
+        if found is None:
+            return df
+        df.repartition(found.n_files).write.mode("errorifexists").parquet(new_location)
+        return _publish(spark, table, new_location)
+
+    total = crowded.agg(F.sum("n_files")).first()[0]
+    if total is None:
+        return df
+    wanted = crowded.withColumnsRenamed({k: f"__{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys]
+    # A row's place in its old file decides its new one, so a task that is run again gives the same rows.
+    part = F.pmod(F.xxhash64("__path", "__row"), F.col("n_files"))
+    rows = df.select("*", F.col("_metadata.file_path").alias("__path"), F.col("_metadata.row_index").alias("__row"))
+    (rows.join(wanted, same).withColumn("__part", part).repartition(total, *keys, "__part").select(*df.columns)
+     .write.mode("errorifexists").partitionBy(*keys).parquet(new_location))
+    written = spark.read.schema(df.schema).parquet(new_location).select(
+        *(F.col(k).cast("string") for k in keys), F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder")).distinct()
+    for row in written.collect():
+        values = ("NULL" if row[k] is None else "'" + row[k].replace("\\", "\\\\").replace("'", "\\'") + "'" for k in keys)
+        spec = ", ".join(f"`{k}` = {value}" for k, value in zip(keys, values))
+        folder = unquote(row.folder).replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"ALTER TABLE {table} PARTITION ({spec}) SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
 
 
 def _bucket(col: str, splits: list[float]) -> Column:

@@ -7,6 +7,7 @@ from datetime import date, datetime, timedelta, timezone
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.lakehouse import Lakehouse
 from quarry.operators.history import RetentionError, VersionedTable, VersionError
@@ -147,3 +148,28 @@ def test_price_history_equals_sequential_merges(spark, request, folder):
     assert [r.version for r in audit] == list(range(len(expected)))
     times = [r.committed_at for r in audit]
     assert times == sorted(times) and len(set(times)) == len(times)
+
+
+def test_reads_start_from_the_last_copy(spark):
+    """However many versions a table has, a read scans one copy and few changes more than the table has rows."""
+    t = VersionedTable(spark, Lakehouse(spark).path("history", "copies"), ["k", "v"], copy_after=10)
+    t.create(spark.range(20).selectExpr("id AS k", "'old' AS v"))
+    steps = spark.range(30).selectExpr("id % 20 AS k", "concat('new ', id) AS v", "format_string('%02d', id) AS step", "'upsert' AS action")
+    t.apply_changes(steps, ["k"], "step", "action")
+    t.insert(spark.createDataFrame([(100, "x")], "k long, v string"))
+    state, copies = {k: "old" for k in range(20)}, set()
+    for version in range(32):
+        if version == 31:
+            state[100] = "x"
+        elif version:
+            state[(version - 1) % 20] = f"new {version - 1}"
+        if version % 5 and version != 31:
+            continue
+        copy, later = t.changes_for(version)
+        copies.add(copy)
+        changed = later.where("version > 0").agg(F.sum(F.col("rows_added") + F.col("rows_removed"))).first()[0] or 0
+        assert changed <= 21 + 2
+        assert {tuple(r) for r in t.as_of(version).collect()} == set(state.items())
+    assert len(copies) == 1 + 60 // 20 and t.history().count() == 32
+    t.expire(0, override=True)
+    assert t.readable_versions().count() == 1 and t.current().count() == 21

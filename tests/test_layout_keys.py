@@ -74,3 +74,22 @@ def test_generated_column_rejects_disagreeing_values(spark):
     keys.with_generated(ok, "birth_year", "year(dob)")
     with pytest.raises(keys.SuppliedValueError):
         keys.with_generated(df.withColumn("birth_year", F.lit(1999)), "birth_year", "year(dob)")
+
+
+def test_compaction_keeps_partitions_of_large_files(spark):
+    lake = Lakehouse(spark)
+    folder = lake.path("landing", "parts")
+    rows = spark.range(30_000).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 'it''s many' WHEN id % 3 = 1 THEN 'one' END AS part")
+    rows.where("part = 'one'").coalesce(1).write.partitionBy("part").parquet(folder)
+    rows.where("part IS DISTINCT FROM 'one'").repartition(6).write.mode("append").partitionBy("part").parquet(folder)
+    lake.publish("silver", "parts_layout", folder, ["part"])
+    names = lambda df, part: {r[0] for r in df.where(F.col("part").eqNullSafe(part)).select("_metadata.file_name").distinct().collect()}
+    table = spark.table("silver.parts_layout")
+    before = {p: names(table, p) for p in ("it's many", "one", None)}
+    assert [len(n) for n in before.values()] == [6, 1, 6]
+    compacted = layout.compact(spark, "silver.parts_layout", lake.fresh_path("silver", "parts_layout"))
+    after = {p: names(compacted, p) for p in before}
+    assert after["one"] == before["one"] and len(after["it's many"]) == len(after[None]) == 1
+    assert rows_of(compacted) == rows_of(rows)
+    again = layout.compact(spark, "silver.parts_layout", lake.fresh_path("silver", "parts_layout"))
+    assert {p: names(again, p) for p in before} == after
