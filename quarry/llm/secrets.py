@@ -47,7 +47,6 @@ LEET = str.maketrans("430157@$!", "aeoistasi")
 KEY_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm")
 DATE = re.compile(r"(?:(?:19|20)\d\d([-/._]?)(?:0?[1-9]|1[0-2])\1(?:0?[1-9]|[12]\d|3[01])"
                   r"|(?:0?[1-9]|[12]\d|3[01])([-/._]?)(?:0?[1-9]|[12]\d|3[01])\2(?:19|20)\d\d)|(?:19|20)\d\d")
-LONGEST_REPEATED_UNIT = 8
 
 
 def _neighbours() -> dict[str, set[str]]:
@@ -69,45 +68,70 @@ def brute_cost(char: str) -> float:
     return math.log10(26) if char.isascii() and char.isalpha() else math.log10(33)
 
 
-def piece_finder(words: tuple[str, ...] = COMMON_WORDS) -> Callable[[str], Callable[[int], Iterator[tuple[int, float]]]]:
-    """For a value, a function giving the ``(end, log10 guesses)`` of each piece that starts at a place."""
+def piece_finder(words: tuple[str, ...] = COMMON_WORDS) -> Callable[[str], Callable[[int, float], Iterator[tuple[int, float]]]]:
+    """For a value, a function giving the ``(end, log10 guesses)`` of each piece that starts at a place.
+
+    Walks of every length and all readings of a date are pieces of their own; walks that cost the given limit are left out.
+    ``guess_cost`` adds the repeats.
+    """
     rank = {w: i + 1 for i, w in reversed(list(enumerate(words)))}
     lengths = sorted({len(w) for w in words})
 
-    def prepare(value: str) -> Callable[[int], Iterator[tuple[int, float]]]:
+    def prepare(value: str) -> Callable[[int, float], Iterator[tuple[int, float]]]:
         n, lower = len(value), "".join(c.lower() if c.isascii() else c for c in value)
         plain = lower.translate(LEET)
         walk = [0] * (n + 1)  # steps from a character to the next key, as far as they go
-        same = [[0] * (n + 1) for _ in range(LONGEST_REPEATED_UNIT + 1)]  # characters equal to those one unit later
         for i in range(n - 2, -1, -1):
             walk[i] = walk[i + 1] + 1 if lower[i + 1] in NEAR.get(lower[i], ()) else 0
-        for unit in range(1, LONGEST_REPEATED_UNIT + 1):
-            for i in range(n - unit - 1, -1, -1):
-                same[unit][i] = same[unit][i + 1] + 1 if value[i] == value[i + unit] else 0
 
-        def pieces(i: int) -> Iterator[tuple[int, float]]:
+        def pieces(i: int, limit: float) -> Iterator[tuple[int, float]]:
             yield i + 1, brute_cost(value[i])
             for length in lengths:
                 if (found := rank.get(plain[i:i + length])) and i + length <= n:
                     changed = (value[i:i + length] != lower[i:i + length]) + (plain[i:i + length] != lower[i:i + length])
                     yield i + length, math.log10(found + 1) + changed * math.log10(length)
-            if value[i].isdigit() and (date := DATE.match(value, i)):
-                yield date.end(), math.log10(100 * (365 if date.end() - i > 4 else 1))
-            if walk[i] >= 2:
-                yield i + walk[i] + 1, math.log10(36 * (walk[i] + 1)) + walk[i] * math.log10(2)
-            for unit in range(1, LONGEST_REPEATED_UNIT + 1):
-                if (times := same[unit][i] // unit + 1) >= 3:
-                    yield i + unit * times, sum(map(brute_cost, value[i:i + unit])) + math.log10(times)
+            if value[i].isdigit():
+                for end in range(i + 4, min(i + 10, n) + 1):
+                    if DATE.fullmatch(value, i, end):
+                        yield end, math.log10(100 * (365 if end - i > 4 else 1))
+            for steps in range(2, walk[i] + 1):
+                if (cost := math.log10(36 * (steps + 1)) + steps * math.log10(2)) >= limit:
+                    break  # and longer walks cost more
+                yield i + steps + 1, cost
         return pieces
     return prepare
 
 
-def guess_cost(value: str, prepare=piece_finder()) -> float:
-    """log10 of the guesses for ``value``: the cheapest way to cut it into pieces."""
-    pieces, best = prepare(value), [0.0] + [math.inf] * len(value)
-    for i in range(len(value)):
-        for end, cost in pieces(i):
+def guess_cost(value: str, prepare=piece_finder(), limit: float = 20.0) -> float:
+    """log10 of the guesses for ``value``: the cheapest way to cut it into pieces, or ``limit`` if that is less.
+
+    A repeat costs its first unit, character by character, and the number of times.  Units may have any length: one that
+    costs ``limit`` alone can't matter.  In a long run of repeats, later starts are skipped where an earlier one is as cheap
+    for every end; so the time grows with the length of the value, not with its square.
+    """
+    pieces, best, n = prepare(value), [0.0] + [limit] * len(value), len(value)
+    runs: dict[tuple[int, int], tuple[int, int]] = {}  # by unit length and place modulo it: start and end of the last run
+    for i in range(n):
+        if best[i] >= limit:
+            continue
+        for end, cost in pieces(i, limit):
             best[end] = min(best[end], best[i] + cost)
+        price = best[i]
+        for length in range(1, (n - i) // 2 + 1):
+            price += brute_cost(value[i + length - 1])
+            if price >= limit:
+                break
+            unit, end = value[i:i + length], i + length
+            if not value.startswith(unit, end):
+                continue
+            start, stop = runs.get((length, i % length), (0, 0))
+            if end + length <= stop and best[start] + math.log10((end + length - start) / length) <= best[i] + math.log10(2):
+                continue
+            times = 1
+            while value.startswith(unit, end):
+                end, times = end + length, times + 1
+                best[end] = min(best[end], price + math.log10(times))
+            runs[length, i % length] = i, end
     return best[-1]
 
 
@@ -132,7 +156,7 @@ def secret_spans(text: Column, words: tuple[str, ...] = COMMON_WORDS, min_guesse
     @F.arrow_udf("array<struct<kind:string,start:int,end:int>>")
     def find(texts: pa.Array) -> pa.Array:
         prepare = piece_finder(words)
-        cost = lru_cache(100_000)(lambda value: guess_cost(value, prepare))
+        cost = lru_cache(100_000)(lambda value: guess_cost(value, prepare, min_guesses_log10))
         return pa.array([[{"kind": KINDS[k], "start": a, "end": b} for a, k, b in spans_of(t.as_py() or "", cost, min_guesses_log10)]
                          for t in texts], pa.list_(struct))
 
