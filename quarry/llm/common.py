@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.session import new_run_dir
+from quarry.sources.tables import stored
 
+__all__ = ["BATCH_BYTES", "bound_batches", "id_remainder", "stored", "text_bytes"]
 
 #: Text that a Python task gets at once, unless the session sets ``spark.sql.execution.arrow.maxBytesPerBatch``.
 BATCH_BYTES = 16 << 20
@@ -19,17 +20,6 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(key, str(BATCH_BYTES))
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` under the cluster's shared folder and read it back.
-
-    Later steps then start from the files: a lost executor costs no earlier work,
-    and costly columns are computed once.
-    """
-    path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def text_bytes(column: str) -> Column:
     """The UTF-8 bytes of a text column; null counts as empty."""
     return F.coalesce(F.col(column).cast("binary"), F.lit(b""))

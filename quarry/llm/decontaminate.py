@@ -88,7 +88,7 @@ class ItemAutomaton:
                     top = at
                     while self.longest[self.link[top]] >= size:
                         top = self.link[top]
-                    if (size, item) not in ends[top]:
+                    if not ends[top] or ends[top][-1] != (size, item):  # an item's windows come one after the other
                         ends[top].append((size, item))
         self.ends, self.needed = ends, [math.inf] * len(self.link)
         for state in sorted(states, key=self.longest.__getitem__)[1:]:  # links lead to shorter states

@@ -50,3 +50,13 @@ def test_documents_and_several_passes(make_docs, spark, prose, monkeypatch):
     left = {r.found: r.text for r in decontaminate(docs, bench, max_coverage=0.5).collect()}
     assert left == {0: rows[0][1], 1: rows[1][1].replace(passage.upper(), ""), 2: None, 3: "", 4: "a  é"}
     assert decontaminate(docs, bench.limit(0)).count() == 7
+
+
+def test_many_items_with_one_opening():
+    """Items that all start alike are placed in time that grows with their number only."""
+    opening = [b"which", b"of", b"the", b"following", b"statements", b"about", b"the", b"text", b"is", b"true"]
+    items = [(str(i), opening + [str(i).encode()]) for i in range(30_000)]
+    automaton = ItemAutomaton(items)
+    assert automaton.matches(opening + [b"42"])[0] == [(0, 11)]
+    spans, found = automaton.matches([b"so"] + opening)
+    assert spans == [(1, 11)] and len(found) == len(items)
