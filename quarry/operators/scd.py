@@ -8,8 +8,8 @@ the same for any batching, arrival order or replay:
 * Type 2 keeps one row per key and distinct sequence value (ties broken the same
   way), with a half-open validity interval ``[__START_AT, __END_AT)``; the open
   row has a null ``__END_AT``.  The interval end is ``lead`` over the key's
-  distinct sequence values, so each window partition holds one row per distinct
-  sequence value of one key, not the raw changes.
+  sequence values, after the raw changes were reduced to one row for each; so a
+  window partition holds only those of one key, and its rows of the earlier result.
 
 Records with a null key or a null sequence are set aside and counted.
 """
@@ -48,12 +48,30 @@ def scd2(changes: DataFrame, keys: Sequence[str], sequence: str, tie_breakers: S
     ``target`` is an earlier result (with ``start`` as the sequence and any
     tie-breaker columns kept); its rows take part like any other change.
     """
-    source = changes
-    if target is not None:
-        earlier = target.drop(end).withColumnRenamed(start, sequence)
-        source = source.unionByName(earlier, allowMissingColumns=True)
-    per_version = newest_per_key(source, [*keys, sequence], list(tie_breakers),
-                                 payload=[c for c in columns if c not in keys and c != sequence])
-    nxt = Window.partitionBy(*keys).orderBy(sequence)
-    history = per_version.withColumn(end, F.lead(sequence).over(nxt)).withColumnRenamed(sequence, start)
-    return history.select(*columns, start, end, *[c for c in tie_breakers if c not in columns])
+    return with_ends(versions(changes, keys, sequence, tie_breakers, columns, target, start, end),
+                     keys, tie_breakers, start, end)
+
+
+def versions(changes: DataFrame, keys: Sequence[str], sequence: str, tie_breakers: Sequence[str],
+             columns: Sequence[str], target: DataFrame | None = None,
+             start: str = "__START_AT", end: str = "__END_AT") -> DataFrame:
+    """One row per key and distinct sequence value of ``changes``, beside all rows of ``target``; ``with_ends`` merges them."""
+    found = newest_per_key(changes, [*keys, sequence], list(tie_breakers),
+                           payload=[c for c in columns if c not in keys and c != sequence])
+    found = found.withColumnRenamed(sequence, start).select(*columns, start, *[c for c in tie_breakers if c not in columns])
+    return found if target is None else found.unionByName(target.drop(end), allowMissingColumns=True)
+
+
+def with_ends(rows: DataFrame, keys: Sequence[str], tie_breakers: Sequence[str], start: str = "__START_AT",
+              end: str = "__END_AT", dealt_by: Sequence[str] = ()) -> DataFrame:
+    """History from ``versions``: the winner of each key and ``start``, ending where the key's next one starts.
+
+    In order, a row loses if the next one starts at the same time, so one sort finds winners and ends.  Rows that
+    already lie together by the columns ``dealt_by``, which follow from the key, are not moved again.
+    """
+    others = [c for c in rows.columns if c not in (*keys, *tie_breakers, *dealt_by, start)]
+    in_order = Window.partitionBy(*dealt_by, *keys).orderBy(start, *tie_breakers, *others)
+    following, at = F.col("__next"), rows.columns.index(start) + 1
+    return (rows.withColumn("__next", F.lead(F.struct(start)).over(in_order))
+            .where(following.isNull() | ~following.getField(start).eqNullSafe(F.col(start)))
+            .select(*rows.columns[:at], following.getField(start).alias(end), *rows.columns[at:]))

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,7 +119,8 @@ def rule_counts(spark: SparkSession, feed: Feed) -> DataFrame:
 
 
 def apply(spark: SparkSession, feed: Feed, keys: Sequence[str],
-          apply_fn: Callable[[DataFrame, DataFrame | None], DataFrame]) -> DataFrame:
+          apply_fn: Callable[[DataFrame, DataFrame | None], DataFrame],
+          finish: Callable[[DataFrame, list[str]], DataFrame] | None = None) -> DataFrame:
     """Apply new clean rows to the current-state table; returns the table.
 
     Each batch rewrites only the buckets that its keys fall into.  All earlier rows of those buckets take part,
@@ -127,9 +129,19 @@ def apply(spark: SparkSession, feed: Feed, keys: Sequence[str],
     glob = f"{feed.location('silver_clean')}/batch-*"
     source = spark.readStream.schema(spark.read.parquet(glob).schema).parquet(glob)
     state = BucketState(feed.lake, "silver", feed.name, keys)
-    S.run_foreach_batch(source, lambda batch, batch_id: state.update(batch, batch_id, apply_fn), feed.checkpoint("apply"))
+    S.run_foreach_batch(source, lambda batch, batch_id: state.update(batch, batch_id, apply_fn, finish), feed.checkpoint("apply"))
     current = state.read()
-    return apply_fn(spark.read.parquet(glob), None) if current is None else current  # None: no clean rows so far
+    if current is None:  # no clean rows so far
+        current = apply_fn(spark.read.parquet(glob), None)
+        return current if finish is None else finish(current, [])
+    return current
+
+
+def apply_history(spark: SparkSession, feed: Feed, keys: Sequence[str], tie_breakers: Sequence[str],
+                  apply_fn: Callable[..., DataFrame]) -> DataFrame:
+    """``apply`` for SCD type 2.  Rows get their ends where their bucket is written, so earlier rows are shuffled only once."""
+    return apply(spark, feed, keys, partial(apply_fn, merge=scd.versions),
+                 lambda rows, dealt_by: scd.with_ends(rows, keys, tie_breakers, dealt_by=dealt_by))
 
 
 # ---------------------------------------------------------------- the three feeds
@@ -155,7 +167,7 @@ def addresses_feed(spark: SparkSession, landing: str, lake: Lakehouse) -> DataFr
     feed = Feed(lake, "addresses_feed")
     bronze(spark, feed, landing, "csv", ADDRESS_FEED_SCHEMA, header="true")
     clean(spark, feed, ADDRESS_RULES, lambda df: df.withColumn("file_name", F.col("file_path")))
-    history = apply(spark, feed, A.SCD2_KEYS, A.apply_address_changes)
+    history = apply_history(spark, feed, A.SCD2_KEYS, A.SCD2_TIE_BREAKERS, A.apply_address_changes)
     return history.select(*A.SCD2_COLUMNS, "__START_AT", "__END_AT")
 
 
@@ -204,16 +216,17 @@ def change_feed_refresh(spark: SparkSession, customer_files: str, address_files:
 
 ORDER_HISTORY_KEYS = ["order_id", "customer_id"]
 ORDER_HISTORY_COLUMNS = [*ORDER_HISTORY_KEYS, "order_status", "payment_method", "item_count"]
+ORDER_TIE_BREAKERS = ["order_status", "payment_method", "item_count", "items"]
 
 
-def apply_order_changes(changes: DataFrame, target: DataFrame | None = None) -> DataFrame:
+def apply_order_changes(changes: DataFrame, target: DataFrame | None = None,
+                        merge: Callable[..., DataFrame] = scd.scd2) -> DataFrame:
     """SCD type 2 per order and customer by the time of the change; keeps the items as an array.
 
     Changes without a readable time can't be placed; they stay in the clean table only.
     """
     applicable, _ = scd.split_unapplicable(changes, ORDER_HISTORY_KEYS, "order_timestamp")
-    return scd.scd2(applicable, ORDER_HISTORY_KEYS, "order_timestamp", ["order_status", "payment_method", "item_count", "items"],
-                    ORDER_HISTORY_COLUMNS, target)
+    return merge(applicable, ORDER_HISTORY_KEYS, "order_timestamp", ORDER_TIE_BREAKERS, ORDER_HISTORY_COLUMNS, target)
 
 
 def orders_history_feed(spark: SparkSession, landing: str, lake: Lakehouse) -> DataFrame:
@@ -225,7 +238,7 @@ def orders_history_feed(spark: SparkSession, landing: str, lake: Lakehouse) -> D
     clean(spark, feed, ORDER_RULES, lambda orders: orders.select(
         *ORDER_HISTORY_KEYS, "order_status", "payment_method", count.alias("item_count"), "items",
         F.expr("try_cast(transaction_timestamp AS TIMESTAMP)").alias("order_timestamp")))
-    history = apply(spark, feed, ORDER_HISTORY_KEYS, apply_order_changes)
+    history = apply_history(spark, feed, ORDER_HISTORY_KEYS, ORDER_TIE_BREAKERS, apply_order_changes)
     return history.select(*ORDER_HISTORY_COLUMNS, "__START_AT", "__END_AT")
 
 

@@ -89,8 +89,13 @@ class BucketState:
     def _sizes(self, rows: DataFrame, buckets: Collection[str]) -> dict[str, int]:
         return dict(rows.groupBy(self.bucket_of(buckets).alias(BUCKET)).count().collect())  # at most one row a bucket
 
-    def update(self, batch: DataFrame, batch_id: int, merge: Callable[[DataFrame, DataFrame | None], DataFrame]) -> DataFrame:
-        """Replace the buckets of the batch's keys by ``merge(batch, their earlier rows)``; returns the whole state."""
+    def update(self, batch: DataFrame, batch_id: int, merge: Callable[[DataFrame, DataFrame | None], DataFrame],
+               finish: Callable[[DataFrame, list[str]], DataFrame] | None = None) -> DataFrame:
+        """Replace the buckets of the batch's keys by ``merge(batch, their earlier rows)``; returns the whole state.
+
+        ``finish`` gets the merged rows once they are dealt to their buckets, and the columns that they were dealt by.
+        It must keep those columns.  If it groups by them and the keys, the rows are not shuffled again.
+        """
         batch = batch.persist()
         try:
             buckets = covering(self.folders(batch_id))
@@ -101,12 +106,14 @@ class BucketState:
                     sizes[bucket] += rows
             merged = merge(batch, earlier)
             parts = [part for bucket in buckets for part in split(bucket, sizes.get(bucket, 0), self.bucket_rows)]
-            (merged.withColumn(BUCKET, F.concat(F.lit("b"), self.bucket_of(parts))).repartition(BUCKET).write.partitionBy(BUCKET)
-             .mode("overwrite").parquet(f"{self.root}/batch-{batch_id:012d}"))
+            dealt = merged.withColumn(BUCKET, F.concat(F.lit("b"), self.bucket_of(parts))).repartition(BUCKET)
+            if finish is not None:
+                dealt = finish(dealt, [BUCKET])
+            dealt.write.partitionBy(BUCKET).mode("overwrite").parquet(f"{self.root}/batch-{batch_id:012d}")
         finally:
             batch.unpersist()
         state = self.read()
-        return merged.where("false") if state is None else state
+        return dealt.drop(BUCKET).where("false") if state is None else state
 
     def publish(self) -> DataFrame | None:
         """Show the state as catalog table ``<layer>.<name>``: created if absent, else only changed buckets are replaced.

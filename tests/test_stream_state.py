@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import uuid
+from random import Random
 
 from pyspark.sql import functions as F
 
 from quarry.lakehouse import Lakehouse
+from quarry.operators import scd
 from quarry.operators.scd import scd1
 from quarry.plans.customers import newest_customer_changes
 from quarry.streaming.state import BucketState, covering, replace_rows, split
@@ -93,3 +95,25 @@ def test_undated_customer_stays_until_a_dated_record_comes(spark):
     dated = undated.selectExpr("customer_id", "'Ann' AS customer_name", "date_of_birth", "telephone", "email", "member_since",
                                "TIMESTAMP'2024-01-01' AS created_timestamp", "'a' AS file_name")
     assert [r.customer_name for r in newest_customer_changes(dated, current).collect()] == ["Ann"]
+
+
+def test_history_moves_earlier_rows_once_and_keeps_all_winners(spark):
+    random = Random(3)
+    # Made-up changes: many at the same time, some repeated, some with nulls.
+    changes = [(random.randrange(60), random.randrange(9), random.choice([None, "a", "b"]), random.choice([None, 1, 2])) for _ in range(1500)]
+    winners = {}
+    for change in sorted(changes, key=lambda c: [(False, 0) if v is None else (True, v) for v in c[2:]]):
+        winners[change[:2]] = change[2:]
+    expected = {(i, *winners[i, at], at, min((t for k, t in winners if k == i and t > at), default=None)) for i, at in winners}
+
+    merge = lambda batch, earlier: scd.versions(batch, ["id"], "at", ["kind"], ["id", "kind", "n"], earlier)
+    finish = lambda rows, dealt_by: scd.with_ends(rows, ["id"], ["kind"], dealt_by=dealt_by)
+    state = BucketState(Lakehouse(spark), "silver", "history", ["id"], bucket_rows=100)
+    frame = lambda rows: spark.createDataFrame(rows, "id int, at int, kind string, n int")
+    for batch_id, rows in enumerate([changes[:700], changes[700:], changes[:40]]):
+        got = state.update(frame(rows), batch_id, merge, finish)
+    assert got.count() == len(expected) and {tuple(r) for r in got.collect()} == expected
+    whole = scd.scd2(frame(changes), ["id"], "at", ["kind"], ["id", "kind", "n"])
+    assert whole.columns == got.columns and {tuple(r) for r in whole.collect()} == expected
+    dealt = finish(state.read().drop("__END_AT").withColumn("part", F.col("id") % 4).repartition("part"), ["part"])
+    assert dealt._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
